@@ -1,0 +1,8 @@
+"""Plain SQL statements of what some jobs return, for DuckDB over the same tables.
+
+They are written in the naive form (theta joins, global windows) so that they
+check the scalable DataFrame plans independently.  Tables are referenced by
+name: ``gps_points``, ``gpx_files``, ``fit_records``.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
