@@ -4,6 +4,7 @@ from trackcraft.functions.geo import (
     EARTH_RADIUS_M,
     haversine_m,
     semicircles_to_degrees,
+    geodesic_m,
     with_geodesic_m,
 )
 from trackcraft.functions.ids import md5_uuid, uuid5
@@ -22,5 +23,6 @@ __all__ = [
     "semicircles_to_degrees",
     "time_text",
     "uuid5",
+    "geodesic_m",
     "with_geodesic_m",
 ]

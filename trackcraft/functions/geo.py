@@ -4,8 +4,15 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from trackcraft._shipping import ship_by_value
+
+ship_by_value(__name__)
 
 #: Mean Earth radius of the haversine distance, metres.
 EARTH_RADIUS_M = 6_371_000.0
@@ -14,9 +21,10 @@ WGS84_A = 6_378_137.0
 WGS84_F = 1 / 298.257223563
 WGS84_B = (1 - WGS84_F) * WGS84_A
 
-#: Fixed iteration count of Vincenty's inverse formula.  Consecutive fixes
-#: converge in two or three rounds; long lines in well under twenty.
-VINCENTY_ITERATIONS = 20
+#: Most iterations of Vincenty's inverse formula.  Consecutive fixes settle
+#: in two or three rounds, long lines well within this; only nearly antipodal
+#: pairs exhaust it.
+VINCENTY_ITERATIONS = 200
 
 
 def semicircles_to_degrees(c: Column) -> Column:
@@ -38,82 +46,79 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius:
     return F.lit(2.0 * radius) * F.atan2(F.sqrt(a), F.sqrt(F.lit(1.0) - a))
 
 
-def _sigma_terms(lmb: Column, su1: Column, cu1: Column, su2: Column, cu2: Column) -> dict[str, Column]:
-    """Terms of one Vincenty round for the current longitude on the auxiliary sphere."""
-    sin_l, cos_l = F.sin(lmb), F.cos(lmb)
-    sin_s = F.sqrt(F.pow(cu2 * sin_l, 2) + F.pow(cu1 * su2 - su1 * cu2 * cos_l, 2))
-    cos_s = su1 * su2 + cu1 * cu2 * cos_l
-    sigma = F.atan2(sin_s, cos_s)
-    sin_a = F.coalesce(F.try_divide(cu1 * cu2 * sin_l, sin_s), F.lit(0.0))
-    cos2_a = F.lit(1.0) - sin_a * sin_a
-    cos_2sm = F.coalesce(F.try_divide(F.lit(2.0) * su1 * su2, cos2_a), F.lit(0.0))
-    cos_2sm = F.when(cos2_a == 0.0, F.lit(0.0)).otherwise(cos_s - cos_2sm)
-    return {"sin_s": sin_s, "cos_s": cos_s, "sigma": sigma, "sin_a": sin_a, "cos2_a": cos2_a, "cos_2sm": cos_2sm}
-
-
-def with_geodesic_m(
-    df: DataFrame,
-    lat1: Column,
-    lon1: Column,
-    lat2: Column,
-    lon2: Column,
-    out: str,
-    iterations: int = VINCENTY_ITERATIONS,
-) -> DataFrame:
-    """Add ``out``: geodesic metres on the WGS84 ellipsoid (Vincenty's inverse formula).
-
-    Each iteration is its own projection; the optimizer keeps them apart
-    because every round reads the previous longitude several times, so the
-    plan grows linearly rather than exponentially.  Coincident points give 0.
-    Nearly antipodal pairs, where the iteration does not settle, fall back to
-    the haversine distance.  Null inputs give null.
+def vincenty_np(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray, iterations: int = VINCENTY_ITERATIONS) -> np.ndarray:
+    """Vectorised Vincenty inverse distance in metres on WGS84 (NaN where an input is NaN).
+
+    Each element iterates until its longitude on the auxiliary sphere moves
+    by less than 1e-12 rad.  Coincident points give 0.  Nearly antipodal
+    pairs, where the iteration does not settle, fall back to the haversine
+    distance.
     """
-    f = WGS84_F
-    tmp = [f"_g_{name}" for name in ("su1", "cu1", "su2", "cu2", "L", "l0", "l1")]
-    su1, cu1, su2, cu2, big_l, l_prev, l_cur = (F.col(c) for c in tmp)
-    u1 = F.atan(F.lit(1 - f) * F.tan(F.radians(lat1)))
-    u2 = F.atan(F.lit(1 - f) * F.tan(F.radians(lat2)))
-    big_l_expr = F.radians(lon2 - lon1)
-    df = df.select(
-        "*",
-        F.sin(u1).alias(tmp[0]),
-        F.cos(u1).alias(tmp[1]),
-        F.sin(u2).alias(tmp[2]),
-        F.cos(u2).alias(tmp[3]),
-        big_l_expr.alias(tmp[4]),
-    )
-    df = df.withColumn(tmp[5], big_l).withColumn(tmp[6], big_l)
-    for _ in range(iterations):
-        t = _sigma_terms(l_cur, su1, cu1, su2, cu2)
-        c = F.lit(f / 16) * t["cos2_a"] * (F.lit(4.0) + F.lit(f) * (F.lit(4.0) - F.lit(3.0) * t["cos2_a"]))
-        nxt = big_l + (F.lit(1.0) - c) * F.lit(f) * t["sin_a"] * (
-            t["sigma"]
-            + c * t["sin_s"] * (t["cos_2sm"] + c * t["cos_s"] * (F.lit(-1.0) + F.lit(2.0) * t["cos_2sm"] * t["cos_2sm"]))
-        )
-        df = df.select(*[F.col(x) for x in df.columns if x not in (tmp[5], tmp[6])], l_cur.alias(tmp[5]), nxt.alias(tmp[6]))
-    t = _sigma_terms(l_cur, su1, cu1, su2, cu2)
-    u_sq = t["cos2_a"] * F.lit((WGS84_A**2 - WGS84_B**2) / WGS84_B**2)
-    big_a = F.lit(1.0) + u_sq / 16384 * (F.lit(4096.0) + u_sq * (F.lit(-768.0) + u_sq * (F.lit(320.0) - F.lit(175.0) * u_sq)))
-    big_b = u_sq / 1024 * (F.lit(256.0) + u_sq * (F.lit(-128.0) + u_sq * (F.lit(74.0) - F.lit(47.0) * u_sq)))
-    c2 = t["cos_2sm"]
-    d_sigma = big_b * t["sin_s"] * (
-        c2
-        + big_b
-        / 4
-        * (
-            t["cos_s"] * (F.lit(-1.0) + F.lit(2.0) * c2 * c2)
-            - big_b / 6 * c2 * (F.lit(-3.0) + F.lit(4.0) * t["sin_s"] * t["sin_s"]) * (F.lit(-3.0) + F.lit(4.0) * c2 * c2)
+    f, a, b = WGS84_F, WGS84_A, WGS84_B
+    big_l = np.radians(lon2 - lon1)
+    u1 = np.arctan((1 - f) * np.tan(np.radians(lat1)))
+    u2 = np.arctan((1 - f) * np.tan(np.radians(lat2)))
+    su1, cu1, su2, cu2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
+    lmb = big_l.copy()
+    settled = np.zeros(lmb.shape, dtype=bool)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        for _ in range(iterations):
+            sl, cl = np.sin(lmb), np.cos(lmb)
+            sin_s = np.hypot(cu2 * sl, cu1 * su2 - su1 * cu2 * cl)
+            cos_s = su1 * su2 + cu1 * cu2 * cl
+            sigma = np.arctan2(sin_s, cos_s)
+            sin_a = np.where(sin_s == 0, 0.0, cu1 * cu2 * sl / sin_s)
+            cos2_a = 1 - sin_a**2
+            cos_2sm = np.where(cos2_a == 0, 0.0, cos_s - 2 * su1 * su2 / cos2_a)
+            c = f / 16 * cos2_a * (4 + f * (4 - 3 * cos2_a))
+            nxt = big_l + (1 - c) * f * sin_a * (sigma + c * sin_s * (cos_2sm + c * cos_s * (-1 + 2 * cos_2sm**2)))
+            settled = np.abs(nxt - lmb) < 1e-12
+            lmb = np.where(settled, lmb, nxt)
+            if settled.all():
+                break
+        sl, cl = np.sin(lmb), np.cos(lmb)
+        sin_s = np.hypot(cu2 * sl, cu1 * su2 - su1 * cu2 * cl)
+        cos_s = su1 * su2 + cu1 * cu2 * cl
+        sigma = np.arctan2(sin_s, cos_s)
+        sin_a = np.where(sin_s == 0, 0.0, cu1 * cu2 * sl / sin_s)
+        cos2_a = 1 - sin_a**2
+        cos_2sm = np.where(cos2_a == 0, 0.0, cos_s - 2 * su1 * su2 / cos2_a)
+        u_sq = cos2_a * (a * a - b * b) / (b * b)
+        big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
+        big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
+        d_sigma = big_b * sin_s * (
+            cos_2sm + big_b / 4 * (cos_s * (-1 + 2 * cos_2sm**2) - big_b / 6 * cos_2sm * (-3 + 4 * sin_s**2) * (-3 + 4 * cos_2sm**2))
         )
-    )
-    vincenty = F.lit(WGS84_B) * big_a * (t["sigma"] - d_sigma)
-    settled = F.abs(l_cur - l_prev) <= F.lit(1e-11)
-    dist = (
-        F.when(lat1.isNull() | lon1.isNull() | lat2.isNull() | lon2.isNull(), F.lit(None).cast("double"))
-        .when(t["sin_s"] == 0.0, F.lit(0.0))
-        .when(settled, vincenty)
-        .otherwise(haversine_m(lat1, lon1, lat2, lon2))
-    )
-    return df.withColumn(out, dist).drop(*tmp)
+        dist = b * big_a * (sigma - d_sigma)
+        p1, p2 = np.radians(lat1), np.radians(lat2)
+        hav = np.sin((p2 - p1) / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(np.radians(lon2 - lon1) / 2) ** 2
+        hav = 2 * EARTH_RADIUS_M * np.arctan2(np.sqrt(np.clip(hav, 0, 1)), np.sqrt(1 - np.clip(hav, 0, 1)))
+    dist = np.where(settled, dist, hav)
+    return np.where(sin_s == 0, 0.0, dist)
+
+
+@F.pandas_udf(T.DoubleType())
+def _geodesic_udf(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series, lon2: pd.Series) -> pd.Series:
+    arrs = [s.to_numpy(dtype="float64", na_value=np.nan) for s in (lat1, lon1, lat2, lon2)]
+    out = vincenty_np(*arrs)
+    missing = np.isnan(arrs[0]) | np.isnan(arrs[1]) | np.isnan(arrs[2]) | np.isnan(arrs[3])
+    return pd.Series(np.where(missing, np.nan, out)).where(~missing, None)
+
+
+def geodesic_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Geodesic metres on the WGS84 ellipsoid; null when any input is null.
+
+    Vincenty's iteration needs a loop per value.  Spark's expression engine
+    has no loop that stays compiled, so the formula runs vectorised with
+    NumPy over Arrow batches; the optimizer also keeps filters on the result
+    above it instead of inlining the iteration into them.
+    """
+    return _geodesic_udf(lat1, lon1, lat2, lon2)
+
+
+def with_geodesic_m(df: DataFrame, lat1: Column, lon1: Column, lat2: Column, lon2: Column, out: str) -> DataFrame:
+    """Add ``out``: :func:`geodesic_m` of the two positions."""
+    return df.withColumn(out, geodesic_m(lat1, lon1, lat2, lon2))
 
 
 def vincenty_reference_m(lat1: float, lon1: float, lat2: float, lon2: float) -> float:

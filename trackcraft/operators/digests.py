@@ -24,6 +24,10 @@ from pyspark.sql import functions as F
 from trackcraft.functions.numeric import round_half_away
 from trackcraft.functions.timefmt import DIGEST_TIME_FORMAT
 
+from trackcraft._shipping import ship_by_value
+
+ship_by_value(__name__)
+
 
 def ordered_md5(df: DataFrame, key: str, text: Column, order: Sequence[str], sep: str, out: str) -> DataFrame:
     """One row per ``key``: lower-case hex MD5 of ``text`` joined by ``sep`` in ``order``."""

@@ -163,9 +163,12 @@ def scan(
     out = base.join(summary, on=part, how="left")
 
     w = Window.partitionBy(*part).orderBy(*sort_cols(False))
-    w_rev = Window.partitionBy(*part).orderBy(*sort_cols(True))
     earlier = w.rowsBetween(Window.unboundedPreceding, -1)
     forward: list[Column] = []
+    if spec.valid is not None:
+        # Rows equal in every order column (identical repeats) tie; the
+        # backward pass orders by this forward number so it mirrors exactly.
+        forward.append(F.row_number().over(w).alias("_seq_rn"))
     if spec.lag:
         prev = F.coalesce(F.lag(_struct(spec.lag)).over(w), F.col("_x_last"))
         forward.append(prev.alias("_prev_row"))
@@ -182,11 +185,12 @@ def scan(
         out = out.select("*", *[F.col("_prev_row")[n].alias(f"prev_{n}") for n in spec.lag]).drop("_prev_row")
     if spec.valid is not None:
         cand = F.when(spec.valid, _struct(spec.carry))
-        nxt = F.last(cand, ignorenulls=True).over(w_rev.rowsBetween(Window.unboundedPreceding, -1))
+        w_back = Window.partitionBy(*part).orderBy(F.col("_seq_rn").desc()).rowsBetween(Window.unboundedPreceding, -1)
+        nxt = F.last(cand, ignorenulls=True).over(w_back)
         out = out.withColumn("next_valid", F.coalesce(nxt, F.col("_x_next_valid")))
     if spec.running_sum is not None:
         flag, range_col = spec.running_sum
         wr = Window.partitionBy(*part).orderBy(F.col(range_col)).rangeBetween(Window.unboundedPreceding, Window.currentRow)
         out = out.withColumn("run_sum", F.col("_x_flags") + F.sum(flag.cast("long")).over(wr))
-    drop = ([] if keep_bucket else [BUCKET]) + ["_seq_ord", "_x_last", "_x_prev_valid", "_x_next_valid", "_x_pos", "_x_flags", "_x_max"]
+    drop = ([] if keep_bucket else [BUCKET]) + ["_seq_rn", "_seq_ord", "_x_last", "_x_prev_valid", "_x_next_valid", "_x_pos", "_x_flags", "_x_max"]
     return out.drop(*[c for c in drop if c in out.columns])
