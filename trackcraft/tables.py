@@ -458,3 +458,10 @@ def slope_analysis(spark: SparkSession, folder: str, start=analysis.DEFAULT_STAR
 def describe_column(spark: SparkSession, folder: str, start=analysis.DEFAULT_START, end=analysis.DEFAULT_END, column: str = "slope2") -> DataFrame:
     return quality.describe_column(slope_analysis(spark, folder, start, end), column)
 
+
+
+def ingest_recordings(spark: SparkSession, folder: str) -> DataFrame:
+    from trackcraft.plans.ingest import ingest_points
+
+    prepare_session(spark)
+    return ingest_points(src.read_table(spark, folder, "gpx_files"), src.read_table(spark, folder, "fit_records"))
