@@ -44,9 +44,20 @@ def _norm_value(v):
         return bool(v)
     if isinstance(v, bytes | bytearray | memoryview):
         return bytes(v)
+    if isinstance(v, dict):
+        return tuple(_norm_value(x) for x in v.values())
+    if isinstance(v, list | tuple | np.ndarray):
+        return tuple(_norm_value(x) for x in v)
     return v
 
 
+def _flatten(v) -> list:
+    out = []
+    for x in v:
+        out.extend(_flatten(x) if isinstance(x, tuple) else [x])
+    return out
+
+
 def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in df[columns].itertuples(index=False, name=None):
@@ -55,7 +66,7 @@ def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def _key(row: tuple):
-    return tuple((0, "") if v is None else (1, round(v, 4) if isinstance(v, float) else v) for v in row)
+    return tuple((0, "") if v is None else (1, round(v, 4) if isinstance(v, float) else str(v) if isinstance(v, tuple) else v) for v in row)
 
 
 def assert_same_bag(spark_df, expected: pd.DataFrame, rel: float = 1e-9, abs_tol: float = 1e-9) -> None:
@@ -67,6 +78,12 @@ def assert_same_bag(spark_df, expected: pd.DataFrame, rel: float = 1e-9, abs_tol
     assert len(got) == len(exp), f"{len(got)} rows, expected {len(exp)}"
     for g, e in zip(got, exp):
         for c, a, b in zip(columns, g, e):
+            if isinstance(a, tuple) and isinstance(b, tuple):
+                flat_a, flat_b = _flatten(a), _flatten(b)
+                assert len(flat_a) == len(flat_b), (c, len(flat_a), len(flat_b))
+                assert all(x == y or (isinstance(x, float) and math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol))
+                           for x, y in zip(flat_a, flat_b)), (c, g[:1], e[:1])
+                continue
             if isinstance(a, float) or isinstance(b, float):
                 assert a is not None and b is not None or a is None and b is None, (c, g, e)
                 if a is not None:

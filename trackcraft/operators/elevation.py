@@ -246,12 +246,15 @@ def interpolate(
     trailing: str = "null",
     none: str = "null",
     bucket_s: int = DAY_SECONDS,
+    edge_round: bool = True,
 ) -> DataFrame:
     """Replace ``ele`` on rows meeting ``target`` from their ``valid`` neighbours.
 
     Inner rows are interpolated by ``method``; rows with a neighbour on one
     side follow ``leading``/``trailing``; rows with none follow ``none``
-    (``null`` or ``keep``).  Other rows keep ``ele``.
+    (``null`` or ``keep``).  Other rows keep ``ele``.  Replacements are
+    rounded to ``scale`` decimals; with ``edge_round=False`` a value taken
+    from a one-sided neighbour is copied unrounded.
     """
     work = with_valid_neighbours(df, keys, order, valid, bucket_s, position=(method == "position"))
     both = F.col("prev_ele").isNotNull() & F.col("next_ele").isNotNull()
@@ -259,7 +262,7 @@ def interpolate(
     repl = (
         F.when(both, interpolated(method, scale))
         .when(neither, F.col("ele") if none == "keep" else F.lit(None).cast("double"))
-        .otherwise(edge_value(leading, trailing, scale))
+        .otherwise(edge_value(leading, trailing, scale if edge_round else None))
     )
     out = work.withColumn("ele", F.when(target, repl).otherwise(F.col("ele")))
     return out.drop("prev_ele", "prev_t", "next_ele", "next_t", "prev_i", "next_i", "seq_pos", "_t")

@@ -309,7 +309,7 @@ def track_interp_midpoint_after_grid(spark: SparkSession, folder: str) -> DataFr
     rows = _timed_md5(spark, folder)
     filled = elevation.impute_grid(rows, scale=2)
     out = elevation.interpolate(filled, ["track_uid"], TRACK_ORDER, target=~is_valid_ele(), valid=is_valid_ele(),
-                                method="midpoint", scale=3, leading="nearest", trailing="nearest")
+                                method="midpoint", scale=3, leading="nearest", trailing="nearest", edge_round=False)
     return out.select("track_uid", "point_id", "time", "lat", "lon", "ele")
 
 
