@@ -135,3 +135,44 @@ def drop_subtracks(
     )
     gone = contained_tracks(bounds, ties, key, entity_cols, bucket_s)
     return df.join(gone, key, "left_anti")
+
+
+def track_profile(df: DataFrame, key: str = "track_uid") -> DataFrame:
+    """One pass over the rows: each track's bounds, point count and time-list fingerprint.
+
+    Everything the duplicate and containment rules look at, so both decide on
+    this small table and the rows are joined only once at the end.
+    """
+    from trackcraft.operators.digests import _hash_sum
+
+    t = F.unix_micros("time")
+    return df.filter(F.col("time").isNotNull()).groupBy(key).agg(
+        F.min("time").alias("start_time"),
+        F.max("time").alias("end_time"),
+        F.count(F.lit(1)).alias("points"),
+        _hash_sum(F.xxhash64(t)).alias("fp_h1"),
+        _hash_sum(F.xxhash64(t, F.lit("second seed"))).alias("fp_h2"),
+    )
+
+
+def surviving_tracks(profile: DataFrame, ties: str, key: str = "track_uid", bucket_s: int = DAY_SECONDS) -> tuple[DataFrame, DataFrame]:
+    """Ids left after removing duplicate time lists (smallest id kept), and then contained tracks.
+
+    Duplicates share count, bounds and both hash sums.  Containment is judged
+    among the remaining tracks, whose bounds are unchanged by the removal.
+    Returns (ids after deduplication, ids after both steps).
+    """
+    from trackcraft.session import cut_lineage
+
+    fp = ["points", "start_time", "end_time", "fp_h1", "fp_h2"]
+    firsts = profile.groupBy(*fp).agg(F.min(key).alias(key))
+    # One row per track, read by several branches below: stored once.
+    remaining = cut_lineage(profile.join(firsts.select(key), key, "left_semi").select(key, "start_time", "end_time", "points"))
+    gone = contained_tracks(remaining, ties, key, (), bucket_s)
+    return remaining.select(key), remaining.join(gone, key, "left_anti").select(key)
+
+
+def dedup_and_drop_subtracks(df: DataFrame, ties: str, key: str = "track_uid", bucket_s: int = DAY_SECONDS) -> DataFrame:
+    """Rows of the tracks that are neither a later copy of another nor contained in one."""
+    _, keep = surviving_tracks(track_profile(df, key), ties, key, bucket_s)
+    return df.join(keep, key, "left_semi")

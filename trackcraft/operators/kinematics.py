@@ -52,20 +52,22 @@ def with_track_deltas(
     bucket_s: int = DAY_SECONDS,
     drop_repeated: bool = False,
     ele: bool = False,
+    keep_bucket: bool = False,
 ) -> DataFrame:
     """``time_delta`` (seconds) and optionally ``distance_m`` from the preceding row.
 
     With ``drop_repeated`` a row whose time equals the preceding row's is
-    removed first, and deltas are taken from the preceding *kept* row; both
-    scans share one shuffle of the rows.  Null on a track's first row.
+    removed first, and deltas are taken from the preceding *kept* row, in
+    the same single scan.  Null on a track's first row.  With
+    ``keep_bucket`` the output keeps the scan's bucket column and
+    partitioning for a following scan over the same tracks.
     """
     lag_cols = ["time"] + (["lat", "lon"] if distance else []) + (["ele"] if ele else [])
     if drop_repeated:
-        first = with_previous(df, ["time"], keys, bucket_s=bucket_s, keep_bucket=True)
-        kept = first.filter(F.col("prev_time").isNull() | (F.col("time") != F.col("prev_time"))).drop("prev_time")
-        out = with_previous(kept, lag_cols, keys, reuse=True)
+        bucket = time_bucket(F.col("time"), bucket_s, F.col("point_id"))
+        out = scan(df, keys, TRACK_ORDER, bucket, ScanSpec(lag=lag_cols, first_of_ties="time"), keep_bucket=keep_bucket)
     else:
-        out = with_previous(df, lag_cols, keys, bucket_s=bucket_s)
+        out = with_previous(df, lag_cols, keys, bucket_s=bucket_s, keep_bucket=keep_bucket)
     out = out.withColumn("time_delta", seconds_between(F.col("prev_time"), F.col("time")))
     if distance:
         out = add_distance(out, distance, "distance_m")
@@ -78,8 +80,8 @@ def drop_repeated_times(df: DataFrame, keys: Sequence[str] = ("track_uid",), buc
     Rows are ordered by time then ``point_id``, so of several fixes with one
     time the smallest ``point_id`` stays and identical repeats collapse.
     """
-    out = with_previous(df, ["time"], keys, bucket_s=bucket_s)
-    return out.filter(F.col("prev_time").isNull() | (F.col("time") != F.col("prev_time"))).drop("prev_time")
+    bucket = time_bucket(F.col("time"), bucket_s, F.col("point_id"))
+    return scan(df, keys, TRACK_ORDER, bucket, ScanSpec(lag=["time"], first_of_ties="time")).drop("prev_time")
 
 
 def speed_from(distance: Column, time_delta: Column, unit: str = "kmh") -> Column:

@@ -36,13 +36,15 @@ def mark_adaptive_break(df: DataFrame, factor: float = 1000.0, key: str = "track
     return out.withColumn("is_break", F.col("is_break") | adaptive).drop("_gap_pid", "_gap_time")
 
 
-def number_segments(df: DataFrame, key: str = "track_uid", bucket_s: int = DAY_SECONDS) -> DataFrame:
+def number_segments(df: DataFrame, key: str = "track_uid", bucket_s: int = DAY_SECONDS, reuse: bool = False) -> DataFrame:
     """``segment_id``: breaks at or before the row in track order; a break opens a segment.
 
     Rows must have distinct times within a track (repeated times dropped).
+    With ``reuse`` the rows keep the bucket column and partitioning of an
+    earlier scan over the same tracks, and are not shuffled again.
     """
-    out = scan(df, [key], TRACK_ORDER, time_bucket(F.col("time"), bucket_s, F.col("point_id")),
-               ScanSpec(running_sum=(F.col("is_break"), "time")))
+    bucket = None if reuse else time_bucket(F.col("time"), bucket_s, F.col("point_id"))
+    out = scan(df, [key], TRACK_ORDER, bucket, ScanSpec(running_sum=(F.col("is_break"), "time")))
     return out.withColumnRenamed("run_sum", "segment_id")
 
 

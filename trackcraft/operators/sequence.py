@@ -63,6 +63,11 @@ class ScanSpec:
     rows whose ``range_col`` is at or before this row's (a RANGE frame).
     ``earlier_max``: ``prev_max`` is the largest value of the column over all
     earlier rows (a ROWS frame).
+    ``first_of_ties``: keep only the first row of each run of equal values of
+    this order column (the first order column), and take ``lag`` from the
+    preceding *kept* row.  Equal values share a bucket, so whether a row is
+    first is decided inside its bucket, and a bucket's last kept row is an
+    aggregate; the rows are scanned once.
     """
 
     lag: Sequence[str] = ()
@@ -71,6 +76,7 @@ class ScanSpec:
     position: bool = False
     running_sum: tuple[Column, str] | None = None
     earlier_max: str | None = None
+    first_of_ties: str | None = None
     extra: dict = field(default_factory=dict)
 
 
@@ -127,7 +133,13 @@ def scan(
     keyed = (df if reuse else df.withColumn(BUCKET, bucket)).withColumn("_seq_ord", order_key())
 
     aggs: list[Column] = [F.count(F.lit(1)).alias("_s_cnt")]
-    if spec.lag:
+    if spec.lag and spec.first_of_ties:
+        # The last kept row: the greatest tie value, and within it the first row.
+        tie = spec.first_of_ties
+        rest = [F.struct(F.col(n).isNull().alias("n"), (-F.col(n)).alias("v")) for n in order if n != tie]
+        kept_ord = F.struct(F.struct(F.col(tie).isNull().alias("n"), F.col(tie).alias("v")), *rest)
+        aggs.append(F.max_by(_struct(spec.lag), kept_ord).alias("_s_last"))
+    elif spec.lag:
         aggs.append(F.max_by(_struct(spec.lag), F.col("_seq_ord")).alias("_s_last"))
     if spec.valid is not None:
         ok = F.when(spec.valid, F.col("_seq_ord"))
@@ -164,12 +176,20 @@ def scan(
 
     w = Window.partitionBy(*part).orderBy(*sort_cols(False))
     earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    if spec.first_of_ties:
+        tie = spec.first_of_ties
+        out = out.withColumn("_seq_lt", F.lag(F.col(tie)).over(w))
+        out = out.withColumn("_seq_first", F.col("_seq_lt").isNull() | (F.col("_seq_lt") != F.col(tie)))
     forward: list[Column] = []
     if spec.valid is not None:
         # Rows equal in every order column (identical repeats) tie; the
         # backward pass orders by this forward number so it mirrors exactly.
         forward.append(F.row_number().over(w).alias("_seq_rn"))
-    if spec.lag:
+    if spec.lag and spec.first_of_ties:
+        cand_kept = F.when(F.col("_seq_first"), _struct(spec.lag))
+        prev = F.coalesce(F.last(cand_kept, ignorenulls=True).over(earlier), F.col("_x_last"))
+        forward.append(prev.alias("_prev_row"))
+    elif spec.lag:
         prev = F.coalesce(F.lag(_struct(spec.lag)).over(w), F.col("_x_last"))
         forward.append(prev.alias("_prev_row"))
     if spec.valid is not None:
@@ -181,6 +201,8 @@ def scan(
         forward.append(F.greatest(F.max(spec.earlier_max).over(earlier), F.col("_x_max")).alias("prev_max"))
     if forward:
         out = out.select("*", *forward)
+    if spec.first_of_ties:
+        out = out.filter(F.col("_seq_first")).drop("_seq_lt", "_seq_first")
     if spec.lag:
         out = out.select("*", *[F.col("_prev_row")[n].alias(f"prev_{n}") for n in spec.lag]).drop("_prev_row")
     if spec.valid is not None:

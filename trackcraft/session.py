@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -48,13 +50,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a reliable checkpoint and continue from the stored copy.
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and continue from it.
 
     Multi-stage jobs read some intermediate tables several times (a per-track
     summary is joined back to the rows it came from); without a cut the plan
-    repeats the whole upstream work for every reference.  The checkpoint is
-    written to the shared checkpoint folder, so a lost executor costs only a
-    re-read, never a recomputation from the source.
+    repeats the whole upstream work for every reference.  A written table is
+    computed once (an eager ``checkpoint()`` computes its input twice unless
+    cached), keeps column pruning on the way back in, and lives in the shared
+    folder, so a lost executor costs a re-read, never a recomputation.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = ensure_checkpoint_dir(spark).rstrip("/") + f"/tables/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
