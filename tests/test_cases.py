@@ -204,3 +204,26 @@ def test_nan_elevation_is_not_valid(spark):
     out = elevation.interpolate(df, ["track_uid"], TRACK_ORDER, ~is_valid_ele(), is_valid_ele(), method="position", scale=2)
     assert _by_pid(out)[1] == 150.0
     assert not math.isnan(_by_pid(out)[1])
+
+
+def test_column_profile_against_pandas(spark, data_dir):
+    import os
+
+    import pandas as pd
+
+    from trackcraft import tables
+
+    folder = os.path.join(data_dir, "odd")
+    got = {r.column_name: r for r in tables.column_profile(spark, folder).collect()}
+    pdf = pd.read_parquet(os.path.join(folder, "gps_points.parquet")).drop(columns=["geometry"])
+    for name in pdf.columns:
+        col = pdf[name]
+        if name == "time":
+            col = pd.to_datetime(col, utc=True)
+        r = got[name]
+        assert r.rows == len(pdf)
+        assert r.nulls == int(col.isna().sum()), name
+        assert r.distinct_values == col.dropna().nunique(), name
+        if name in ("lat", "lon", "ele", "point_id", "track_fid"):
+            v = col.dropna().astype(float)
+            assert math.isclose(r.mean, v.mean(), rel_tol=1e-9) and math.isclose(r.std, v.std(ddof=1), rel_tol=1e-7)

@@ -20,6 +20,24 @@ def round_half_away(c: Column, places: int) -> Column:
     return F.round(c * F.lit(scale)) / F.lit(scale)
 
 
+#: Relative distance from a half within which a computed mean counts as the half.
+HALF_TOLERANCE = 1e-12
+
+
+def round_half_away_stable(c: Column, places: int) -> Column:
+    """Like :func:`round_half_away`, for values computed by summation (means).
+
+    A mean of recorded values that is exactly a half may come out a few ulps
+    below or above it depending on summation order.  Values within
+    ``HALF_TOLERANCE`` (relative) of a half are rounded away from zero, so the
+    result does not depend on how partial sums were combined.
+    """
+    scale = float(10**places)
+    x = c * F.lit(scale)
+    nudged = x + F.signum(x) * F.greatest(F.abs(x), F.lit(1.0)) * F.lit(HALF_TOLERANCE)
+    return F.round(nudged) / F.lit(scale)
+
+
 def grid_cell(c: Column, places: int) -> Column:
     """Integer cell index of a coordinate on a grid of ``10^-places`` degrees."""
     return F.round(c * F.lit(float(10**places))).cast("bigint")

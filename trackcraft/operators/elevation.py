@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackcraft.functions.geo import WGS84_A, WGS84_F
-from trackcraft.functions.numeric import grid_cell, nan_to_null, round_half_away
+from trackcraft.functions.numeric import grid_cell, nan_to_null, round_half_away, round_half_away_stable
 from trackcraft.functions.timefmt import epoch_seconds
 from trackcraft.operators.sequence import DAY_SECONDS, ScanSpec, scan, time_bucket
 
@@ -68,7 +68,7 @@ def impute_grid(df: DataFrame, places: int = GRID_PLACES, scale: int | None = 2,
     holding very many rows.
     """
     grid = elevation_grid(donors if donors is not None else df, places).select("lat_cell", "lon_cell", "ele_mean")
-    mean = F.col("ele_mean") if scale is None else round_half_away(F.col("ele_mean"), scale)
+    mean = F.col("ele_mean") if scale is None else round_half_away_stable(F.col("ele_mean"), scale)
     need = ~has_value(F.col("ele"))
     return _fill(df, need, grid, ["lat_cell", "lon_cell"], mean, [grid_cell(F.col("lat"), places), grid_cell(F.col("lon"), places)])
 
@@ -126,7 +126,7 @@ def impute_radius(df: DataFrame, metres: float = 5.0, scale: int = 2, donors: Da
 
 def _fill_on_position(df: DataFrame, need: Column, means: DataFrame, scale: int | None) -> DataFrame:
     cols = df.columns
-    val = F.col("_mean") if scale is None else round_half_away(F.col("_mean"), scale)
+    val = F.col("_mean") if scale is None else round_half_away_stable(F.col("_mean"), scale)
     filled = df.filter(need).join(means, ["lat", "lon"], "left").withColumn("ele", val).select(*cols)
     return df.filter(~need).unionByName(filled)
 

@@ -9,7 +9,7 @@ kl AS (SELECT *,
 kh AS (SELECT *, pow(sin((radians(lat) - radians(plat)) / 2), 2) + cos(radians(plat)) * cos(radians(lat)) * pow(sin((radians(lon) - radians(plon)) / 2), 2) AS hv0 FROM kl),
 kept AS (SELECT * EXCLUDE (pt, plat, plon, hv0, hv), (epoch_us(time) - epoch_us(pt)) / 1e6 AS time_delta, CASE WHEN plat IS NULL THEN NULL ELSE 2 * 6371000.0 * atan2(sqrt(hv), sqrt(1 - hv)) END AS distance_m
          FROM (SELECT *, CASE WHEN hv0 > 1 THEN 1.0 WHEN hv0 < 0 THEN 0.0 ELSE hv0 END AS hv FROM kh)),
-dig AS (SELECT track_uid, md5(string_agg(strftime(time, '%Y-%m-%d %H:%M:%S.%f'), ',' ORDER BY time)) AS dg FROM kept GROUP BY track_uid),
+dig AS (SELECT track_uid, md5(string_agg(strftime(timezone('UTC', time), '%Y-%m-%d %H:%M:%S.%f'), ',' ORDER BY time)) AS dg FROM kept GROUP BY track_uid),
 d1 AS (SELECT * FROM kept WHERE track_uid IN (SELECT min(track_uid) FROM dig GROUP BY dg)),
 b AS (SELECT track_uid, min(time) AS s, max(time) AS e, count(*) AS n FROM d1 GROUP BY track_uid),
 pairs AS (SELECT DISTINCT c.track_uid AS subtrack_uid FROM b c JOIN b p ON c.track_uid <> p.track_uid AND p.s <= c.s AND c.e <= p.e

@@ -1,6 +1,6 @@
 -- Tracks with equal sorted time lists keep only the smallest id.
 WITH timed AS (SELECT *, substr(md5(source || '::' || source_file || '::' || coalesce(track_name, '') || '::' || coalesce(CAST(track_fid AS VARCHAR), '0')), 1, 8) || '-' || substr(md5(source || '::' || source_file || '::' || coalesce(track_name, '') || '::' || coalesce(CAST(track_fid AS VARCHAR), '0')), 9, 4) || '-' || substr(md5(source || '::' || source_file || '::' || coalesce(track_name, '') || '::' || coalesce(CAST(track_fid AS VARCHAR), '0')), 13, 4) || '-' || substr(md5(source || '::' || source_file || '::' || coalesce(track_name, '') || '::' || coalesce(CAST(track_fid AS VARCHAR), '0')), 17, 4) || '-' || substr(md5(source || '::' || source_file || '::' || coalesce(track_name, '') || '::' || coalesce(CAST(track_fid AS VARCHAR), '0')), 21, 12) AS track_uid FROM gps_points WHERE time IS NOT NULL),
-d AS (SELECT track_uid, md5(string_agg(strftime(time, '%Y-%m-%d %H:%M:%S.%f'), ';' ORDER BY time)) AS digest FROM timed GROUP BY track_uid),
+d AS (SELECT track_uid, md5(string_agg(strftime(timezone('UTC', time), '%Y-%m-%d %H:%M:%S.%f'), ';' ORDER BY time)) AS digest FROM timed GROUP BY track_uid),
 keep AS (SELECT min(track_uid) AS track_uid FROM d GROUP BY digest)
 SELECT track_uid, point_id, source, track_name, track_type, track_fid, track_seg_id, track_seg_point_id,
        time, lat, lon, ele, source_file

@@ -7,5 +7,5 @@ m AS (
 ), w AS (SELECT *, min(dist) OVER (PARTITION BY lat, lon) AS best FROM m WHERE dist <= 0.00005),
 means AS (SELECT lat, lon, avg(ele) AS mean FROM w WHERE dist = best GROUP BY lat, lon)
 SELECT p.point_id, p.source_file, p.time, p.lat, p.lon,
-       CASE WHEN p.ele IS NULL OR isnan(p.ele) THEN round(x.mean * 100) / 100 ELSE p.ele END AS ele
+       CASE WHEN p.ele IS NULL OR isnan(p.ele) THEN round(x.mean * 100 + sign(x.mean * 100) * greatest(abs(x.mean * 100), 1) * 1e-12) / 100 ELSE p.ele END AS ele
 FROM gps_points p LEFT JOIN means x ON x.lat = p.lat AND x.lon = p.lon

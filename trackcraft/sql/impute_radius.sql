@@ -12,5 +12,5 @@ m AS (SELECT t.lat, t.lon, d.ele FROM targets t JOIN donors d
       WHERE pow(d.x_d - t.x_t, 2) + pow(d.y_d - t.y_t, 2) + pow(d.z_d - t.z_t, 2) <= 25),
 means AS (SELECT lat, lon, avg(ele) AS mean FROM m GROUP BY lat, lon)
 SELECT p.point_id, p.source_file, p.time, p.lat, p.lon,
-       CASE WHEN (p.ele IS NULL OR isnan(p.ele)) THEN CASE WHEN p.time IS NOT NULL THEN round(x.mean * 100) / 100 END ELSE p.ele END AS ele
+       CASE WHEN (p.ele IS NULL OR isnan(p.ele)) THEN CASE WHEN p.time IS NOT NULL THEN round(x.mean * 100 + sign(x.mean * 100) * greatest(abs(x.mean * 100), 1) * 1e-12) / 100 END ELSE p.ele END AS ele
 FROM gps_points p LEFT JOIN means x ON x.lat = p.lat AND x.lon = p.lon

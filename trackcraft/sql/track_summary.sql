@@ -13,6 +13,6 @@ SELECT track_uid, count(*) AS points, min(time) AS start_time, max(time) AS end_
     (epoch_us(max(time)) - epoch_us(min(time))) / 6e7 AS duration_m,
     coalesce(sum(distance_m), 0) AS distance_m,
     CASE WHEN epoch_us(max(time)) > epoch_us(min(time)) THEN coalesce(sum(distance_m), 0) / ((epoch_us(max(time)) - epoch_us(min(time))) / 1e6) * 3.6 END AS speed_kmh,
-    md5(strftime(min(time), '%Y-%m-%d %H:%M:%S.%f') || '::' || strftime(max(time), '%Y-%m-%d %H:%M:%S.%f') || '::' || CAST(count(*) AS VARCHAR)) AS summary_digest,
-    md5(string_agg(strftime(time, '%Y-%m-%d %H:%M:%S.%f'), ',' ORDER BY time)) AS content_digest
+    md5(strftime(timezone('UTC', min(time)), '%Y-%m-%d %H:%M:%S.%f') || '::' || strftime(timezone('UTC', max(time)), '%Y-%m-%d %H:%M:%S.%f') || '::' || CAST(count(*) AS VARCHAR)) AS summary_digest,
+    md5(string_agg(strftime(timezone('UTC', time), '%Y-%m-%d %H:%M:%S.%f'), ',' ORDER BY time)) AS content_digest
   FROM kept GROUP BY track_uid
