@@ -93,3 +93,23 @@ def test_ingest_writes_geoparquet(spark):
     assert (fit_row["lat"], fit_row["lon"], fit_row["ele"]) == (90.0, -180.0, 500.0)
     assert not [n for n in os.listdir(os.path.join(out, "points")) if n.startswith("_tmp")]
     assert ingest_points(_files(spark), fit).filter(F.col("geometry").isNull()).count() == 0
+
+
+def test_refresh_replaces_tables(spark, data_dir):
+    from trackcraft import tables
+
+    folder = os.path.join(data_dir, "sf0.001")
+    first = {r.table_name: r.rows for r in tables.refresh_all_models(spark, folder).collect()}
+    again = {r.table_name: r.rows for r in tables.refresh_all_models(spark, folder).collect()}
+    assert first == again
+    assert first["tracks"] == tables.build_tracks(spark, folder).count()
+    assert first["points_clean"] == tables.repair_negative_elevation(spark, folder).count()
+    assert "geometry" in spark.table("tracks").columns
+
+
+def test_normalize_time_text(spark):
+    from trackcraft.sources.points import normalize_time
+
+    df = spark.createDataFrame([("2020-01-01T10:00:00Z",), ("2020-01-01T11:00:00+01:00",), ("2020-01-01 10:00:00",), ("nope",)], "time string")
+    got = [r.time for r in normalize_time(df).collect()]
+    assert got[0] == got[1] == got[2] == dt.datetime(2020, 1, 1, 10, 0) and got[3] is None

@@ -109,3 +109,13 @@ def line_wkt(path_col: str = "path"):
     """WKT LineString text of a path of (lon, lat) structs."""
     coords = F.transform(F.col(path_col), lambda p: F.concat_ws(" ", p["lon"].cast("string"), p["lat"].cast("string")))
     return F.concat(F.lit("LINESTRING ("), F.array_join(coords, ", "), F.lit(")"))
+
+
+def drop_short_tracks(summary: DataFrame, min_points: int = 2) -> DataFrame:
+    """Summary rows of tracks with at least ``min_points`` points."""
+    return summary.filter(F.col("points") >= min_points)
+
+
+def distinct_tracks(df: DataFrame, cols: tuple[str, ...] = ("track_uid",)) -> DataFrame:
+    """Distinct track ids (or id pairs)."""
+    return df.select(*cols).distinct()

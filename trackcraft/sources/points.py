@@ -104,3 +104,30 @@ def time_slice(df: DataFrame, start: dt.datetime | str, end: dt.datetime | str,
 
 def year_slice(df: DataFrame, year: int) -> DataFrame:
     return time_slice(df, dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1))
+
+
+def normalize_time(df: DataFrame, col: str = "time") -> DataFrame:
+    """``col`` as a UTC timestamp: text with Z or an offset is converted, text without a
+    zone is read as UTC (the session zone), unparseable text becomes null."""
+    from pyspark.sql import types as T
+
+    if isinstance(df.schema[col].dataType, T.StringType):
+        return df.withColumn(col, F.try_to_timestamp(F.trim(F.col(col))))
+    return df.withColumn(col, F.col(col).cast("timestamp"))
+
+
+def union_points(*frames: DataFrame) -> DataFrame:
+    """Bag union of point tables from different sources; missing columns become null."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def sort_points(df: DataFrame, by: str = "track") -> DataFrame:
+    """Order for sinks: by track then time, or the whole timeline by time (a range sort)."""
+    if by == "track":
+        return df.orderBy("track_uid", "time", "point_id")
+    if by == "time":
+        return df.orderBy("time", "source_file", "point_id")
+    raise ValueError(f"by must be 'track' or 'time', not {by!r}")

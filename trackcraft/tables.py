@@ -465,3 +465,9 @@ def ingest_recordings(spark: SparkSession, folder: str) -> DataFrame:
 
     prepare_session(spark)
     return ingest_points(src.read_table(spark, folder, "gpx_files"), src.read_table(spark, folder, "fit_records"))
+
+
+def refresh_all_models(spark: SparkSession, folder: str) -> DataFrame:
+    from trackcraft.plans.refresh import refresh_all_models as refresh
+
+    return refresh(spark, _points(spark, folder))
