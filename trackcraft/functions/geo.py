@@ -121,7 +121,7 @@ def with_geodesic_m(df: DataFrame, lat1: Column, lon1: Column, lat2: Column, lon
     return df.withColumn(out, geodesic_m(lat1, lon1, lat2, lon2))
 
 
-def vincenty_reference_m(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
+def vincenty_pair_m(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
     """Plain-Python Vincenty distance, used to check the column form on small inputs."""
     f, a, b = WGS84_F, WGS84_A, WGS84_B
     big_l = math.radians(lon2 - lon1)

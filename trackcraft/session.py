@@ -54,7 +54,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     Multi-stage jobs read some intermediate tables several times (a per-track
     summary is joined back to the rows it came from); without a cut the plan
-    repeats the whole upstream work for every reference.  A written table is
+    repeats the whole upstream work for every use.  A written table is
     computed once (an eager ``checkpoint()`` computes its input twice unless
     cached), keeps column pruning on the way back in, and lives in the shared
     folder, so a lost executor costs a re-read, never a recomputation.
