@@ -174,5 +174,9 @@ def surviving_tracks(profile: DataFrame, ties: str, key: str = "track_uid", buck
 
 def dedup_and_drop_subtracks(df: DataFrame, ties: str, key: str = "track_uid", bucket_s: int = DAY_SECONDS) -> DataFrame:
     """Rows of the tracks that are neither a later copy of another nor contained in one."""
+    from trackcraft.session import cut_lineage
+
     _, keep = surviving_tracks(track_profile(df, key), ties, key, bucket_s)
-    return df.join(keep, key, "left_semi")
+    # The surviving ids (one row per track) are stored, so every later read
+    # of the rows joins a small stored table instead of re-deciding.
+    return df.join(cut_lineage(keep), key, "left_semi")
