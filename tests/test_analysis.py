@@ -50,3 +50,15 @@ def test_slope_analysis_and_describe(spark, data_dir):
     assert np.isclose(stats["mean"], v.mean()) and np.isclose(stats["std"], v.std(ddof=1))
     for name, q in (("p25", 25), ("p50", 50), ("p75", 75)):
         assert np.isclose(stats[name], np.percentile(v, q))
+
+
+def test_segment_elevation_gain_against_pandas(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    rows = tables.clean_and_repair_tracks(spark, folder).toPandas().sort_values(["track_uid", "time", "point_id"])
+    step = rows.groupby("track_uid")["ele"].diff()
+    rows["up"], rows["down"] = step.clip(lower=0), (-step).clip(lower=0)
+    exp = rows.groupby("track_uid").agg(
+        points=("point_id", "size"), start_time=("time", "min"), end_time=("time", "max"), distance_m=("distance_meters", "sum"),
+        ascent_m=("up", "sum"), descent_m=("down", "sum"), min_ele=("ele", "min"), max_ele=("ele", "max"),
+    ).reset_index()
+    assert_same_bag(tables.segment_elevation_gain(spark, folder), exp, rel=1e-9, abs_tol=1e-6)

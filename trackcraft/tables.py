@@ -471,3 +471,7 @@ def refresh_all_models(spark: SparkSession, folder: str) -> DataFrame:
     from trackcraft.plans.refresh import refresh_all_models as refresh
 
     return refresh(spark, _points(spark, folder))
+
+
+def segment_elevation_gain(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.segment_elevation_gain(cleaning.clean_and_repair(_points(spark, folder)))
