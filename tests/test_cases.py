@@ -227,3 +227,16 @@ def test_column_profile_against_pandas(spark, data_dir):
         if name in ("lat", "lon", "ele", "point_id", "track_fid"):
             v = col.dropna().astype(float)
             assert math.isclose(r.mean, v.mean(), rel_tol=1e-9) and math.isclose(r.std, v.std(ddof=1), rel_tol=1e-7)
+
+
+def test_checked_load_rejects_and_passes_through(spark):
+    from trackcraft.sources.points import load_points_checked
+
+    df = points(spark, [point(0, 0, ele=float("nan")), point(1, 1, ele=5.0)]).withColumn("extra", F.lit("x"))
+    out = load_points_checked(df)
+    assert out.columns[-1] == "extra" and out.columns[0] == "point_id"
+    assert {r.point_id: r.ele for r in out.collect()} == {0: None, 1: 5.0}
+    with pytest.raises(ValueError, match="missing column lat"):
+        load_points_checked(df.drop("lat"))
+    with pytest.raises(ValueError, match="column track_fid is string"):
+        load_points_checked(df.withColumn("track_fid", F.col("track_fid").cast("string")))
