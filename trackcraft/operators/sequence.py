@@ -27,7 +27,7 @@ record in one bucket width, whatever the size of the table.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,7 +77,6 @@ class ScanSpec:
     running_sum: tuple[Column, str] | None = None
     earlier_max: str | None = None
     first_of_ties: str | None = None
-    extra: dict = field(default_factory=dict)
 
 
 def _struct(names: Sequence[str]) -> Column:
@@ -107,15 +106,8 @@ def scan(
     keys = list(keys)
     part = keys + [BUCKET]
 
-    def sort_cols(reverse: bool) -> list[Column]:
-        out = []
-        for name in order:
-            desc = (name in descending) != reverse
-            out.append(F.col(name).desc_nulls_first() if (desc and reverse) else
-                       F.col(name).desc_nulls_last() if desc else
-                       F.col(name).asc_nulls_first() if reverse else
-                       F.col(name).asc_nulls_last())
-        return out
+    def sort_cols() -> list[Column]:
+        return [F.col(n).desc_nulls_last() if n in descending else F.col(n).asc_nulls_last() for n in order]
 
     def order_key() -> Column:
         # A struct compares field by field; flip descending fields so that a
@@ -174,7 +166,7 @@ def scan(
     base = keyed if reuse else keyed.repartition(*[F.col(c) for c in part])
     out = base.join(summary, on=part, how="left")
 
-    w = Window.partitionBy(*part).orderBy(*sort_cols(False))
+    w = Window.partitionBy(*part).orderBy(*sort_cols())
     earlier = w.rowsBetween(Window.unboundedPreceding, -1)
     if spec.first_of_ties:
         tie = spec.first_of_ties

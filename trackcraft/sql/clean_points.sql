@@ -28,7 +28,7 @@ lg AS (SELECT track_uid, point_id, time, time_delta FROM (
 cand AS (SELECT lg.track_uid, lg.time AS gtime FROM lg JOIN st USING (track_uid) WHERE st.time_max_sec > 1000 * st.time_median_sec),
 br AS (SELECT d2.*, coalesce(d2.time_delta > 3600, false) OR coalesce(d2.time = cand.gtime, false) AS is_break
        FROM d2 LEFT JOIN cand USING (track_uid)),
-seg AS (SELECT *, sum(CAST(is_break AS BIGINT)) OVER (PARTITION BY track_uid ORDER BY time, point_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS segment_id FROM br)
+seg AS (SELECT *, CAST(sum(CAST(is_break AS BIGINT)) OVER (PARTITION BY track_uid ORDER BY time, point_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS segment_id FROM br)
 SELECT point_id, source, track_name, track_type, track_fid, track_seg_id, track_seg_point_id, time, lat, lon, ele, source_file,
        track_uid || '_seg' || CAST(segment_id AS VARCHAR) AS track_uid,
        CASE WHEN time_delta IS NULL OR is_break THEN NULL ELSE time_delta END AS time_delta,
