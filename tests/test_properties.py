@@ -73,3 +73,18 @@ def test_fills_keep_recorded_values_and_rows(spark, method):
     for pid, e in src.items():
         if e is not None and e == e:
             assert out[pid] == e
+
+
+def test_one_long_track_is_spread_over_tasks(spark):
+    # One track over 40 days; its rows must not all land in one partition.
+    rows = [point(i, (i // 50) * 86_400 + (i % 50) * 60, name="hot") for i in range(2000)]
+    df = points(spark, rows).withColumn("track_uid", F.lit("hot"))
+    prev = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = kinematics.with_track_deltas(df, drop_repeated=True).select(F.spark_partition_id().alias("p"), "time_delta")
+        parts = {r.p for r in out.collect()}
+        assert len(parts) > 4
+        assert out.filter(F.col("time_delta").isNull()).count() == 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", prev)
