@@ -206,10 +206,12 @@ def interpolated(method: str, scale: int | None) -> Column:
     p, n = F.col("prev_ele"), F.col("next_ele")
     if method == "time":
         span = F.col("next_t") - F.col("prev_t")
-        v = F.when(span == 0, p).otherwise(p + (n - p) * F.try_divide(F.col("_t") - F.col("prev_t"), span))
+        # Evaluated in the written order, multiplication before division, so
+        # that values near a half round the way the formula reads.
+        v = F.when(span == 0, p).otherwise(p + F.try_divide((n - p) * (F.col("_t") - F.col("prev_t")), span))
     elif method == "position":
         span = (F.col("next_i") - F.col("prev_i")).cast("double")
-        v = p + (n - p) * F.try_divide((F.col("seq_pos") - F.col("prev_i")).cast("double"), span)
+        v = p + F.try_divide((n - p) * (F.col("seq_pos") - F.col("prev_i")).cast("double"), span)
     elif method == "midpoint":
         v = (p + n) / F.lit(2.0)
     else:
