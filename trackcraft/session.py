@@ -49,7 +49,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+def new_folder(spark: SparkSession) -> str:
+    """The path of a folder, not yet made, for one intermediate table or file set in the shared checkpoint folder."""
+    return ensure_checkpoint_dir(spark).rstrip("/") + f"/tables/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df: DataFrame, codec: str = "snappy") -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared checkpoint folder and continue from it.
 
     Multi-stage jobs read some intermediate tables several times (a per-track
@@ -60,6 +65,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     folder, so a lost executor costs a re-read, never a recomputation.
     """
     spark = df.sparkSession
-    folder = ensure_checkpoint_dir(spark).rstrip("/") + f"/tables/{uuid.uuid4().hex}"
-    df.write.parquet(folder)
+    folder = new_folder(spark)
+    df.write.option("compression", codec).parquet(folder)
     return spark.read.parquet(folder)
