@@ -2,16 +2,40 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trackcraft.llm.near_duplicates import near_duplicate_groups
-from trackcraft.session import prepare_session
+from trackcraft.llm.pieces import decode_pieces, encode_pieces
+from trackcraft.llm.token_ids import encode_in_order, read_ids, write_ids
+from trackcraft.session import new_folder, prepare_session
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")  # rows hold whole texts
     return prepare_session(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return near_duplicate_groups(_table(spark, folder, "documents"))
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-level BPE ids of every document, written to id files and read back: where each begins, its length and checksum."""
+    stored = new_folder(spark)
+    write_ids(encode_in_order(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json")), stored)
+    return read_ids(spark, stored).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document and the text they decode to, as digests."""
+    model = _tokenizer("piece_bpe_32k.model")
+    both = decode_pieces(encode_pieces(_table(spark, folder, "documents"), model), model)
+    return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
