@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from trackcraft.llm.near_duplicates import near_duplicate_groups
 from trackcraft.llm.pieces import decode_pieces, encode_pieces
+from trackcraft.llm.sharding import assign_shards
 from trackcraft.llm.token_ids import encode_in_order, read_ids, write_ids
+from trackcraft.llm.warc import read_warc, write_warc
 from trackcraft.session import new_folder, prepare_session
 
 
@@ -37,5 +39,20 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
 
+def web_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to WARC archives and read back: payload length and digest, and what it revisits."""
+    stored = new_folder(spark)
+    write_warc(_table(spark, folder, "pages"), stored)
+    found = read_warc(spark, stored)
+    number = {c: F.regexp_extract(c, r"urn:page:(\d+)", 1).try_cast("long") for c in ("record_id", "refers_to")}
+    return found.select(number["record_id"].alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), number["refers_to"].alias("refers_to"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents dealt into sixteen shards of near-equal bytes."""
+    found = assign_shards(_table(spark, folder, "documents"))
+    return found.select("doc_id", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
 def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
