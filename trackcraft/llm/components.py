@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackcraft.llm.tables import sized
 from trackcraft.session import cut_lineage
 
 
@@ -21,9 +22,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     ways = cut_lineage(ways.select("x.a", "x.b").distinct())
     labels = cut_lineage(ways.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label")))
     while True:
-        near = ways.join(labels, ways.b == labels.node).groupBy(F.col("a").alias("node")).agg(F.min("label").alias("near"))
-        best = labels.join(near, "node").select("node", F.least("label", "near").alias("new"), F.col("label").alias("old"))
-        up = labels.select(F.col("node").alias("new"), F.col("label").alias("up"))
+        held = sized(labels)
+        near = ways.join(held, ways.b == held.node).groupBy(F.col("a").alias("node")).agg(F.min("label").alias("near"))
+        best = near.join(held, "node").select("node", F.least("label", "near").alias("new"), F.col("label").alias("old"))
+        up = held.select(F.col("node").alias("new"), F.col("label").alias("up"))
         after = cut_lineage(best.join(up, "new").select("node", F.least("new", "up").alias("label"), (F.least("new", "up") < F.col("old")).alias("changed")))
         labels = after.select("node", "label")
         if after.where("changed").isEmpty():

@@ -22,9 +22,13 @@ from trackcraft.llm.tables import sized
 from trackcraft.llm.words import mix, shingle_sets, steps
 from trackcraft.session import cut_lineage
 
-#: 64 functions give 128 values: 32 bands of 4.  Two documents of similarity 0.75 miss each other in
-#: all bands in 5 of a million cases.
-FUNCTIONS, WIDTH = 64, 4
+#: 128 functions give 256 values: 51 bands of 5.  Two documents of similarity 0.75 miss each other in
+#: all bands in one of a million cases.
+FUNCTIONS, WIDTH = 128, 5
+#: Equal signature values below which a pair is not compared in full: 0.75 less four standard deviations.
+LIKELY = 0.64 * 2 * FUNCTIONS
+#: Rows of one band that are compared with each other in one step; more are split into blocks.
+BLOCK = 1000
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -32,12 +36,12 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     factors = draw.integers(0, 2**63, FUNCTIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     band = np.arange(2 * FUNCTIONS // WIDTH, dtype=np.uint64)
     for batch in steps(batches):
-        ids, sizes, prints, bands = batch.column("doc_id"), [], [], []
+        ids, sizes, prints, bands, marks = batch.column("doc_id"), [], [], [], []
         for found in shingle_sets(batch.column("text")):
             sizes.append(len(found))
             if not len(found):
-                prints.append(None)
-                bands.append(None)
+                for out in (prints, bands, marks):
+                    out.append(None)
                 continue
             prints.append(int((mix(found).sum() ^ np.uint64(len(found))).view(np.int64)))
             low, high = np.full(FUNCTIONS, 2**64 - 1, np.uint64), np.zeros(FUNCTIONS, np.uint64)
@@ -46,25 +50,25 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 np.minimum(low, each.min(axis=1), out=low)
                 np.maximum(high, each.max(axis=1), out=high)
             key = band.copy()
-            for column in np.concatenate([low, high]).reshape(-1, WIDTH).T:
+            values = np.concatenate([low, high])
+            marks.append(values.astype(np.uint8).tobytes())
+            for column in values[: len(band) * WIDTH].reshape(-1, WIDTH).T:
                 key = mix(key * factors[0] + column)
             bands.append(key.view(np.int64))
-        yield pa.RecordBatch.from_arrays([ids.cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()), pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_id", "bands"])
+        yield pa.RecordBatch.from_arrays([ids.cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(marks, pa.binary())], ["doc_id", "n_shingles", "set_id", "bands", "marks"])
 
 
 def _confirm(threshold: int):
     """Keep the pairs whose full sets overlap by ``threshold`` percent of their union at least."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, held = None, None
         for batch in batches:
+            texts = pa.concat_arrays([batch.column("text_a"), batch.column("text_b")]).dictionary_encode()
+            sets, number = shingle_sets(texts.dictionary), texts.indices.to_numpy()
             keep = []
-            for a, b, one, two in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "text_a", "text_b"))):
-                if last != (a, one):
-                    last, held = (a, one), shingle_sets(pa.array([one], pa.string()))[0]
-                other = shingle_sets(pa.array([two], pa.string()))[0]
-                common = len(np.intersect1d(held, other, assume_unique=True))
-                keep.append(100 * common >= threshold * (len(held) + len(other) - common))
+            for one, two in zip(number[: len(batch)], number[len(batch) :]):
+                common = len(np.intersect1d(sets[one], sets[two], assume_unique=True))
+                keep.append(100 * common >= threshold * (len(sets[one]) + len(sets[two]) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return confirm
@@ -79,14 +83,48 @@ def _linked(texts: DataFrame, pairs: DataFrame, threshold: int) -> DataFrame:
     return cut_lineage(both.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(threshold), "a long, b long"))
 
 
-def _across(members: DataFrame, found: DataFrame, tried: DataFrame) -> DataFrame:
-    """Pairs of one band that lie in different components and were not tried yet."""
-    own = members.join(found, members.b == found.node, "left").select("band", "b", F.coalesce("component", "b").alias("of"))
-    split = own.groupBy("band").agg(F.min("of").alias("low"), F.max("of").alias("high")).where("low < high").select("band")
-    own = cut_lineage(own.join(split, "band", "left_semi"))
-    one, two = own.toDF("band", "a", "of_a"), own.toDF("band", "b", "of_b")
-    pairs = one.join(two, "band").where("a < b and of_a <> of_b").select("a", "b").distinct()
-    return cut_lineage(pairs.join(tried, ["a", "b"], "left_anti"))
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of different components with ``LIKELY`` equal signature values, from rows sorted by block."""
+
+    def pairs(rows: pa.Table) -> pa.RecordBatch:
+        band, i, j = (rows[c].to_numpy() for c in ("band", "i", "j"))
+        edge = np.flatnonzero(np.concatenate([[True], (np.diff(band) != 0) | (np.diff(i) != 0) | (np.diff(j) != 0), [True]]))
+        marks = np.frombuffer(b"".join(rows["marks"].to_pylist()), np.uint8).reshape(len(rows), -1)
+        node, of = rows["node"].to_numpy(), rows["of"].to_numpy()
+        found = [np.zeros((0, 2), np.int64)]
+        for a, b in zip(edge[:-1].tolist(), edge[1:].tolist()):
+            for k in range(a, b - 1):
+                near = k + 1 + np.flatnonzero(of[k + 1 : b] != of[k])
+                near = near[(marks[near] == marks[k]).sum(axis=1) >= LIKELY]
+                found.append(np.stack([np.minimum(node[near], node[k]), np.maximum(node[near], node[k])], axis=1))
+        out = np.unique(np.concatenate(found), axis=0)
+        return pa.RecordBatch.from_arrays([pa.array(out[:, 0]), pa.array(out[:, 1])], ["a", "b"])
+
+    rest = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = pa.concat_tables([rest, rows]) if rest else rows
+        last = [rows[c][-1].as_py() for c in ("band", "i", "j")]
+        same = (rows["band"].to_numpy() == last[0]) & (rows["i"].to_numpy() == last[1]) & (rows["j"].to_numpy() == last[2])
+        cut = len(rows) - int(same.sum())
+        if cut:
+            yield pairs(rows.slice(0, cut))
+        rest = rows.slice(cut)
+    if rest:
+        yield pairs(rest)
+
+
+def _across(members: DataFrame, found: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Likely pairs of one band that lie in different components."""
+    own = members.join(sized(found), "node", "left").select("band", "node", F.coalesce("component", "node").alias("of"))
+    split = own.groupBy("band").agg(F.min("of").alias("low"), F.max("of").alias("high"), F.ceil(F.count("*") / BLOCK).alias("blocks")).where("low < high").select("band", "blocks")
+    own = own.join(sized(cut_lineage(split)), "band")
+    own = own.join(sketches.select(F.col("doc_id").alias("node"), "marks"), "node")
+    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    dealt = own.withColumn("own", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    dealt = dealt.select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "of", "marks")
+    dealt = dealt.repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
+    return cut_lineage(dealt.mapInArrow(_alike, "a long, b long").distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: int = 75) -> DataFrame:
@@ -100,21 +138,17 @@ def near_duplicate_groups(docs: DataFrame, threshold: int = 75) -> DataFrame:
     ``doc_id`` have the same component; rows without one have none and are kept.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sketches = cut_lineage(texts.mapInArrow(_sketches, "doc_id long, n_shingles long, set_id long, bands array<long>"))
+    sketches = cut_lineage(texts.mapInArrow(_sketches, "doc_id long, n_shingles long, set_id long, bands array<long>, marks binary"))
     nodes = cut_lineage(sketches.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("node")).where("node is not null"))
-    keys = sketches.join(nodes, (sketches.set_id == nodes.set_id) & (sketches.doc_id == nodes.node), "left_semi").select("doc_id", F.explode("bands").alias("band"))
-    shared = keys.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z")).where("a < z").select("band", "a")
-    members = cut_lineage(keys.join(shared, "band").select("band", "a", F.col("doc_id").alias("b")))
-
-    tried = cut_lineage(members.where("a < b").select("a", "b").distinct())
-    links = _linked(texts, tried, threshold)
-    found = connected_components(links)
-    rest = _across(members, found, tried)
-    if not rest.isEmpty():
-        links = links.unionByName(_linked(texts, rest, threshold))
-        found = connected_components(links)
-    groups = nodes.join(found, nodes.node == found.node, "left").select("set_id", F.coalesce("component", nodes.node).alias("component_id"))
-    out = sketches.drop("bands").join(groups, "set_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    keys = sketches.join(sized(nodes.select(F.col("node").alias("doc_id"))), "doc_id", "left_semi").select(F.col("doc_id").alias("node"), F.explode("bands").alias("band"))
+    shared = cut_lineage(keys.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("z")).where("a < z").select("band", "a"))
+    members = cut_lineage(keys.join(sized(shared), "band"))
+
+    links = _linked(texts, cut_lineage(members.where("a < node").select("a", F.col("node").alias("b")).distinct()), threshold)
+    more = _linked(texts, _across(members, connected_components(links), sketches), threshold)
+    found = connected_components(links.unionByName(more))
+    groups = nodes.join(sized(found), "node", "left").select("set_id", F.coalesce("component", "node").alias("component_id"))
+    out = sketches.drop("bands", "marks").join(groups, "set_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     return out.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
 
 

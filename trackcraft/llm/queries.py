@@ -7,10 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackcraft.llm.decontamination import passage_overlaps
+from trackcraft.llm.language_model import backoff_scores
 from trackcraft.llm.near_duplicates import near_duplicate_groups
 from trackcraft.llm.pieces import decode_pieces, encode_pieces
+from trackcraft.llm.quality import held_out, learn_quality, score_quality
+from trackcraft.llm.repeated_passages import repeated_passages as find_repeats
 from trackcraft.llm.sharding import assign_shards
 from trackcraft.llm.token_ids import encode_in_order, read_ids, write_ids
+from trackcraft.llm.vector_links import linked_vectors
 from trackcraft.llm.warc import read_warc, write_warc
 from trackcraft.session import new_folder, prepare_session
 
@@ -54,5 +59,33 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is of good quality, and the verdict at 0.3."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    scored = score_quality(docs, learn_quality(docs, _table(spark, folder, "labels")))
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold passages of benchmark items."""
+    return passage_overlaps(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of fifty words or more that an earlier place of the corpus also holds."""
+    return find_repeats(_table(spark, folder, "documents"))
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings whose cosine is 0.95 or more."""
+    return linked_vectors(_table(spark, folder, "embeddings"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean log score of every document's words under the counts of all documents."""
+    docs = _table(spark, folder, "documents")
+    return backoff_scores(docs, docs)
+
+
 def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

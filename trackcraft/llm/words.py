@@ -60,18 +60,20 @@ def steps(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.
             at = to
 
 
-def words(texts: pa.Array) -> Words:
-    """Find and hash the words of a text column."""
+def words(texts: pa.Array, marks: bool = False) -> Words:
+    """Find and hash the words of a text column; with ``marks``, ASCII punctuation forms words of its own."""
     data, offsets = text_bytes(texts)
-    kind = np.ones(256, bool)
-    kind[list(SPACES)] = False
+    kind = np.ones(256, np.uint8)
+    if marks:
+        kind[[i for i in range(128) if not chr(i).isalnum()]] = 2
+    kind[list(SPACES)] = 0
     inside = kind[data]
     before, after = np.zeros_like(inside), np.zeros_like(inside)
     before[1:], after[:-1] = inside[:-1], inside[1:]
     edges = offsets[(offsets > 0) & (offsets < len(data))]
-    before[edges] = False
-    after[edges - 1] = False
-    start, end = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+    before[edges] = 0
+    after[edges - 1] = 0
+    start, end = np.flatnonzero((inside > 0) & (inside != before)), np.flatnonzero((inside > 0) & (inside != after)) + 1
     first = np.searchsorted(start, offsets)
     row = np.repeat(np.arange(len(texts)), np.diff(first))
     return Words(row, start, end, _hashes(data, start, end), first)
