@@ -22,11 +22,11 @@ from trackcraft.llm.tables import sized
 from trackcraft.llm.words import mix, shingle_sets, steps
 from trackcraft.session import cut_lineage
 
-#: 128 functions give 256 values: 51 bands of 5.  Two documents of similarity 0.75 miss each other in
-#: all bands in one of a million cases.
-FUNCTIONS, WIDTH = 128, 5
-#: Equal signature values below which a pair is not compared in full: 0.75 less four standard deviations.
-LIKELY = 0.64 * 2 * FUNCTIONS
+#: 256 functions give 512 values, of which 51 bands take 5 each.  Two documents of similarity 0.75 miss
+#: each other in all bands in one of a million cases.
+FUNCTIONS, BANDS, WIDTH = 256, 51, 5
+#: Equal signature values below which a pair of one band is not compared in full: 0.75 less three standard deviations.
+LIKELY = 0.69 * 2 * FUNCTIONS
 #: Rows of one band that are compared with each other in one step; more are split into blocks.
 BLOCK = 1000
 
@@ -34,7 +34,7 @@ BLOCK = 1000
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     draw = np.random.default_rng(1)
     factors = draw.integers(0, 2**63, FUNCTIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    band = np.arange(2 * FUNCTIONS // WIDTH, dtype=np.uint64)
+    band = np.arange(BANDS, dtype=np.uint64)
     for batch in steps(batches):
         ids, sizes, prints, bands, marks = batch.column("doc_id"), [], [], [], []
         for found in shingle_sets(batch.column("text")):
@@ -50,7 +50,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 np.minimum(low, each.min(axis=1), out=low)
                 np.maximum(high, each.max(axis=1), out=high)
             key = band.copy()
-            values = np.concatenate([low, high])
+            values = np.stack([low, high], axis=1).ravel()
             marks.append(values.astype(np.uint8).tobytes())
             for column in values[: len(band) * WIDTH].reshape(-1, WIDTH).T:
                 key = mix(key * factors[0] + column)
@@ -91,11 +91,14 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edge = np.flatnonzero(np.concatenate([[True], (np.diff(band) != 0) | (np.diff(i) != 0) | (np.diff(j) != 0), [True]]))
         marks = np.frombuffer(b"".join(rows["marks"].to_pylist()), np.uint8).reshape(len(rows), -1)
         node, of = rows["node"].to_numpy(), rows["of"].to_numpy()
+        number = rows["number"].to_numpy()
         found = [np.zeros((0, 2), np.int64)]
         for a, b in zip(edge[:-1].tolist(), edge[1:].tolist()):
             for k in range(a, b - 1):
                 near = k + 1 + np.flatnonzero(of[k + 1 : b] != of[k])
-                near = near[(marks[near] == marks[k]).sum(axis=1) >= LIKELY]
+                equal = marks[near] == marks[k]
+                first = equal[:, : BANDS * WIDTH].reshape(-1, BANDS, WIDTH).all(axis=2).argmax(axis=1)
+                near = near[(equal.sum(axis=1) >= LIKELY) & (first == number[k])]  # once, in the first band that they share
                 found.append(np.stack([np.minimum(node[near], node[k]), np.maximum(node[near], node[k])], axis=1))
         out = np.unique(np.concatenate(found), axis=0)
         return pa.RecordBatch.from_arrays([pa.array(out[:, 0]), pa.array(out[:, 1])], ["a", "b"])
@@ -116,13 +119,13 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _across(members: DataFrame, found: DataFrame, sketches: DataFrame) -> DataFrame:
     """Likely pairs of one band that lie in different components."""
-    own = members.join(sized(found), "node", "left").select("band", "node", F.coalesce("component", "node").alias("of"))
+    own = members.join(sized(found), "node", "left").select("number", "band", "node", F.coalesce("component", "node").alias("of"))
     split = own.groupBy("band").agg(F.min("of").alias("low"), F.max("of").alias("high"), F.ceil(F.count("*") / BLOCK).alias("blocks")).where("low < high").select("band", "blocks")
     own = own.join(sized(cut_lineage(split)), "band")
     own = own.join(sketches.select(F.col("doc_id").alias("node"), "marks"), "node")
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     dealt = own.withColumn("own", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    dealt = dealt.select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "of", "marks")
+    dealt = dealt.select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "number", "node", "of", "marks")
     dealt = dealt.repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
     return cut_lineage(dealt.mapInArrow(_alike, "a long, b long").distinct())
 
@@ -140,7 +143,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: int = 75) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sketches = cut_lineage(texts.mapInArrow(_sketches, "doc_id long, n_shingles long, set_id long, bands array<long>, marks binary"))
     nodes = cut_lineage(sketches.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("node")).where("node is not null"))
-    keys = sketches.join(sized(nodes.select(F.col("node").alias("doc_id"))), "doc_id", "left_semi").select(F.col("doc_id").alias("node"), F.explode("bands").alias("band"))
+    keys = sketches.join(sized(nodes.select(F.col("node").alias("doc_id"))), "doc_id", "left_semi").select(F.col("doc_id").alias("node"), F.posexplode("bands").alias("number", "band"))
     shared = cut_lineage(keys.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("z")).where("a < z").select("band", "a"))
     members = cut_lineage(keys.join(sized(shared), "band"))
 
