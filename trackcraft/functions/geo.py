@@ -51,8 +51,8 @@ def vincenty_np(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.n
 
     Each element iterates until its longitude on the auxiliary sphere moves
     by less than 1e-12 rad.  Coincident points give 0.  Nearly antipodal
-    pairs, where the iteration does not settle, fall back to the haversine
-    distance.
+    pairs, where the iteration does not settle, are measured by
+    :func:`_antipodal_m`.
     """
     f, a, b = WGS84_F, WGS84_A, WGS84_B
     big_l = np.radians(lon2 - lon1)
@@ -90,13 +90,31 @@ def vincenty_np(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.n
             cos_2sm + big_b / 4 * (cos_s * (-1 + 2 * cos_2sm**2) - big_b / 6 * cos_2sm * (-3 + 4 * sin_s**2) * (-3 + 4 * cos_2sm**2))
         )
         dist = b * big_a * (sigma - d_sigma)
-        p1, p2 = np.radians(lat1), np.radians(lat2)
-        hav = np.sin((p2 - p1) / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(np.radians(lon2 - lon1) / 2) ** 2
-        hav = 2 * EARTH_RADIUS_M * np.arctan2(np.sqrt(np.clip(hav, 0, 1)), np.sqrt(1 - np.clip(hav, 0, 1)))
-    dist = np.where(settled, dist, hav)
+    for k in np.flatnonzero(~settled & np.isfinite(lat1 + lon1 + lat2 + lon2)):
+        dist[k] = _antipodal_m(lat1[k], lon1[k], lat2[k], lon2[k])
     return np.where(sin_s == 0, 0.0, dist)
 
 
+def _antipodal_m(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
+    """Geodesic metres between two nearly antipodal points.
+
+    The way crosses the circle a quarter turn from the first point, so it is
+    the shortest way by any point of that circle; both halves are far from
+    antipodal.  The best crossing is narrowed down from all directions.
+    """
+    centre, reach = np.pi, np.pi
+    lat, lon = np.radians(lat1), np.radians(lon1)
+    best = np.inf
+    while reach > 1e-7:
+        turn = centre + np.linspace(-reach, reach, 181)
+        by_lat = np.degrees(np.arcsin(np.clip(np.cos(lat) * np.cos(turn), -1, 1)))
+        by_lon = np.degrees(lon + np.arctan2(np.sin(turn) * np.cos(lat), -np.sin(lat) * np.cos(lat) * np.cos(turn)))
+        same = np.ones_like(turn)
+        way = vincenty_np(lat1 * same, lon1 * same, by_lat, by_lon) + vincenty_np(by_lat, by_lon, lat2 * same, lon2 * same)
+        best, centre, reach = min(best, way.min()), turn[way.argmin()], reach / 30
+    return float(best)
+
+
 @F.pandas_udf(T.DoubleType())
 def _geodesic_udf(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series, lon2: pd.Series) -> pd.Series:
     arrs = [s.to_numpy(dtype="float64", na_value=np.nan) for s in (lat1, lon1, lat2, lon2)]

@@ -23,3 +23,9 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 
 def time_text(t: Column, fmt: str = DIGEST_TIME_FORMAT) -> Column:
     return F.date_format(t, fmt)
+
+
+def utc_time(text: Column) -> Column:
+    """Timestamp of text that begins with a whole date, or null; a time of day alone names no instant."""
+    trimmed = F.trim(text)
+    return F.when(trimmed.rlike(r"^\d{4}-\d{1,2}-\d{1,2}"), F.try_to_timestamp(trimmed))

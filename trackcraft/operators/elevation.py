@@ -185,7 +185,7 @@ def with_valid_neighbours(
     if position:
         work = scan(work, keys, order, bucket, ScanSpec(position=True), keep_bucket=True)
         carry.append("seq_pos")
-        bucket = None
+        bucket, order = None, ["seq_pos"]  # tells identical repeats apart
     out = scan(work, keys, order, bucket, ScanSpec(valid=F.col("_valid"), carry=carry))
     sel = [
         F.col("prev_valid.ele").alias("prev_ele"), F.col("prev_valid._t").alias("prev_t"),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackcraft.functions.numeric import nan_to_null
+from trackcraft.functions.timefmt import utc_time
 from trackcraft.schema import POINT_COLUMNS, REQUIRED_FIELDS
 
 
@@ -112,7 +113,7 @@ def normalize_time(df: DataFrame, col: str = "time") -> DataFrame:
     from pyspark.sql import types as T
 
     if isinstance(df.schema[col].dataType, T.StringType):
-        return df.withColumn(col, F.try_to_timestamp(F.trim(F.col(col))))
+        return df.withColumn(col, utc_time(F.col(col)))
     return df.withColumn(col, F.col(col).cast("timestamp"))
 
 

@@ -19,6 +19,7 @@ from trackcraft.schema import POINT_COLUMNS, TIMELINE_ORDER, TRACK_ORDER
 from trackcraft.session import prepare_session
 from trackcraft.sources import points as src
 from trackcraft.sources.files import discover_files
+from trackcraft.sources.fit import decode_fit_files as decode_fit
 from trackcraft.sources.fit import fit_records_to_points as fit_to_points
 from trackcraft.sources.gpx import gpx_points, malformed_gpx
 
@@ -446,6 +447,11 @@ def gpx_malformed_files(spark: SparkSession, folder: str) -> DataFrame:
     return malformed_gpx(_gpx_files(spark, folder))
 
 
+def decode_fit_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``record`` messages of every FIT file, and a row with ``error`` for each damaged one."""
+    return decode_fit(src.read_table(spark, folder, "fit_files"))
+
+
 def fit_records_to_points(spark: SparkSession, folder: str) -> DataFrame:
     prepare_session(spark)
     return fit_to_points(src.read_table(spark, folder, "fit_records"))
