@@ -57,10 +57,12 @@ def _context(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shift in range(REACH + 1):
             one, two = word[: len(word) - shift], word[shift:]
             same = found.row[: len(word) - shift] == found.row[shift:]
-            pair, times = np.unique(one[same] * WORDS + two[same], return_counts=True)
-            np.add.at(total, pair // WORDS, fixed[pair % WORDS] * times[:, None])
-            if shift:
-                np.add.at(total, pair % WORDS, fixed[pair // WORDS] * times[:, None])
+            for own, other in ((one, two), (two, one))[: 1 + (shift > 0)]:
+                pair, times = np.unique(own[same] * WORDS + other[same], return_counts=True)
+                for at in range(0, len(pair), TOGETHER):
+                    rows, near = np.divmod(pair[at : at + TOGETHER], WORDS)
+                    edge = np.flatnonzero(np.diff(rows, prepend=-1))
+                    total[rows[edge]] += np.add.reduceat(fixed[near] * times[at : at + TOGETHER, None].astype(np.float32), edge, axis=0)
     yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
 
 
@@ -80,7 +82,7 @@ def _logits(x: np.ndarray, m: Model) -> np.ndarray:
     return np.tanh((x - m.mean) / m.spread @ m.w1 + m.b1) @ m.w2 + m.b2
 
 
-def _fit(x: np.ndarray, y: np.ndarray, vectors: np.ndarray, hidden: int = 24, rounds: int = 250) -> Model:
+def _fit(x: np.ndarray, y: np.ndarray, vectors: np.ndarray, hidden: int = 24, rounds: int = 400) -> Model:
     """Train by Adam on four fifths of the rows and fit the temperature on the rest."""
     draw = np.random.default_rng(3)
     last = np.arange(len(x)) % 5 == 4
@@ -92,7 +94,7 @@ def _fit(x: np.ndarray, y: np.ndarray, vectors: np.ndarray, hidden: int = 24, ro
         h = np.tanh(z @ p[0] + p[1])
         off = (1 / (1 + np.exp(-(h @ p[2] + p[3]))) - t) / len(t)
         back = off[:, None] * p[2] * (1 - h * h)
-        for i, g in enumerate((z.T @ back + 3e-3 * p[0], back.sum(axis=0), h.T @ off + 3e-3 * p[2], off.sum(keepdims=True))):
+        for i, g in enumerate((z.T @ back + 1e-4 * p[0], back.sum(axis=0), h.T @ off + 1e-4 * p[2], off.sum(keepdims=True))):
             m[i], v[i] = 0.9 * m[i] + 0.1 * g, 0.999 * v[i] + 0.001 * g * g
             p[i] = p[i] - 0.02 * (m[i] / (1 - 0.9**k)) / (np.sqrt(v[i] / (1 - 0.999**k)) + 1e-8)
     model = Model(vectors, mean, spread, p[0], p[1], p[2], float(p[3][0]), 1.0)
