@@ -137,7 +137,7 @@ def drop_subtracks(
     return df.join(gone, key, "left_anti")
 
 
-def track_profile(df: DataFrame, key: str = "track_uid") -> DataFrame:
+def track_profile(df: DataFrame, key: str = "track_uid", entity_cols: Sequence[str] = ()) -> DataFrame:
     """One pass over the rows: each track's bounds, point count and time-list fingerprint.
 
     Everything the duplicate and containment rules look at, so both decide on
@@ -146,7 +146,7 @@ def track_profile(df: DataFrame, key: str = "track_uid") -> DataFrame:
     from trackcraft.operators.digests import _hash_sum
 
     t = F.unix_micros("time")
-    return df.filter(F.col("time").isNotNull()).groupBy(key).agg(
+    return df.filter(F.col("time").isNotNull()).groupBy(key, *entity_cols).agg(
         F.min("time").alias("start_time"),
         F.max("time").alias("end_time"),
         F.count(F.lit(1)).alias("points"),
@@ -155,28 +155,33 @@ def track_profile(df: DataFrame, key: str = "track_uid") -> DataFrame:
     )
 
 
-def surviving_tracks(profile: DataFrame, ties: str, key: str = "track_uid", bucket_s: int = DAY_SECONDS) -> tuple[DataFrame, DataFrame]:
+def surviving_tracks(
+    profile: DataFrame, ties: str, key: str = "track_uid", bucket_s: int = DAY_SECONDS, entity_cols: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
     """Ids left after removing duplicate time lists (smallest id kept), and then contained tracks.
 
     Duplicates share count, bounds and both hash sums.  Containment is judged
     among the remaining tracks, whose bounds are unchanged by the removal.
+    With ``entity_cols`` (never null) only tracks of one entity are compared.
     Returns (ids after deduplication, ids after both steps).
     """
     from trackcraft.session import cut_lineage
 
-    fp = ["points", "start_time", "end_time", "fp_h1", "fp_h2"]
+    fp = [*entity_cols, "points", "start_time", "end_time", "fp_h1", "fp_h2"]
     firsts = profile.groupBy(*fp).agg(F.min(key).alias(key))
     # One row per track, read by several branches below: stored once.
-    remaining = cut_lineage(profile.join(firsts.select(key), key, "left_semi").select(key, "start_time", "end_time", "points"))
-    gone = contained_tracks(remaining, ties, key, (), bucket_s)
+    remaining = cut_lineage(profile.join(firsts.select(key), key, "left_semi").select(key, *entity_cols, "start_time", "end_time", "points"))
+    gone = contained_tracks(remaining, ties, key, entity_cols, bucket_s)
     return remaining.select(key), remaining.join(gone, key, "left_anti").select(key)
 
 
-def dedup_and_drop_subtracks(df: DataFrame, ties: str, key: str = "track_uid", bucket_s: int = DAY_SECONDS) -> DataFrame:
+def dedup_and_drop_subtracks(
+    df: DataFrame, ties: str, key: str = "track_uid", bucket_s: int = DAY_SECONDS, entity_cols: Sequence[str] = ()
+) -> DataFrame:
     """Rows of the tracks that are neither a later copy of another nor contained in one."""
     from trackcraft.session import cut_lineage
 
-    _, keep = surviving_tracks(track_profile(df, key), ties, key, bucket_s)
+    _, keep = surviving_tracks(track_profile(df, key, entity_cols), ties, key, bucket_s, entity_cols)
     # The surviving ids (one row per track) are stored, so every later read
     # of the rows joins a small stored table instead of re-deciding.
     return df.join(cut_lineage(keep), key, "left_semi")

@@ -249,6 +249,7 @@ def interpolate(
     none: str = "null",
     bucket_s: int = DAY_SECONDS,
     edge_round: bool = True,
+    keep_position: bool = False,
 ) -> DataFrame:
     """Replace ``ele`` on rows meeting ``target`` from their ``valid`` neighbours.
 
@@ -256,7 +257,8 @@ def interpolate(
     side follow ``leading``/``trailing``; rows with none follow ``none``
     (``null`` or ``keep``).  Other rows keep ``ele``.  Replacements are
     rounded to ``scale`` decimals; with ``edge_round=False`` a value taken
-    from a one-sided neighbour is copied unrounded.
+    from a one-sided neighbour is copied unrounded.  ``keep_position`` keeps
+    the row number ``seq_pos`` that the method ``position`` works with.
     """
     work = with_valid_neighbours(df, keys, order, valid, bucket_s, position=(method == "position"))
     both = F.col("prev_ele").isNotNull() & F.col("next_ele").isNotNull()
@@ -267,4 +269,4 @@ def interpolate(
         .otherwise(edge_value(leading, trailing, scale if edge_round else None))
     )
     out = work.withColumn("ele", F.when(target, repl).otherwise(F.col("ele")))
-    return out.drop("prev_ele", "prev_t", "next_ele", "next_t", "prev_i", "next_i", "seq_pos", "_t")
+    return out.drop("prev_ele", "prev_t", "next_ele", "next_t", "prev_i", "next_i", "_t", *([] if keep_position else ["seq_pos"]))

@@ -15,7 +15,7 @@ PUBLISHED = ("tracks", "points_clean")
 def refresh_all_models(spark: SparkSession, points: DataFrame, database: str | None = None) -> DataFrame:
     """Write ``tracks`` (with a WKT LineString) and ``points_clean`` as catalog tables.
 
-    Each table is overwritten as a whole, so running again on unchanged input
+    Each table is replaced as a whole, so running again on unchanged input
     gives the same tables, and a run that stopped part way is completed by
     running it again.  Returns (table_name, rows) read back from the tables.
     """

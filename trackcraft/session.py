@@ -39,19 +39,31 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's checkpoint folder; when none is named, one inside the warehouse folder.
 
     The warehouse folder is the shared location the session already writes
-    tables to, so a checkpoint there is visible to every executor.
+    tables to.  On a cluster it must not be a local path, which executors on
+    other machines cannot see.
     """
     found = checkpoint_dir(spark)
     if found:
         return found
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("intermediate tables need a folder that all executors share: set spark.checkpoint.dir")
     spark.sparkContext.setCheckpointDir(warehouse.rstrip("/") + "/_checkpoints")
     return spark.sparkContext.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession) -> str:
-    """The path of a folder, not yet made, for one intermediate table or file set in the shared checkpoint folder."""
-    return ensure_checkpoint_dir(spark).rstrip("/") + f"/tables/{uuid.uuid4().hex}"
+    """The path of a folder, not yet made, for one intermediate table or file set in the shared checkpoint folder.
+
+    What is written there is removed when the application ends.
+    """
+    # Spark makes a checkpoint folder of its own for each application, so ``tables`` is this one's.
+    own = ensure_checkpoint_dir(spark).rstrip("/") + "/tables"
+    path = spark._jvm.org.apache.hadoop.fs.Path(own)
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    store.mkdirs(path)
+    store.deleteOnExit(path)
+    return f"{own}/{uuid.uuid4().hex}"
 
 
 def cut_lineage(df: DataFrame, codec: str = "snappy") -> DataFrame:

@@ -14,9 +14,9 @@ from trackcraft.functions.numeric import nan_to_null
 from trackcraft.operators import containment, dedup, digests, elevation, identity, kinematics, quality, segments, summary, timeline
 from trackcraft.operators.elevation import is_valid_ele
 from trackcraft.operators.sequence import ScanSpec, scan
-from trackcraft.plans import analysis, cleaning, elevation_jobs, timeline_jobs, tracks
+from trackcraft.plans import activity, analysis, cleaning, elevation_jobs, timeline_jobs, tracks
 from trackcraft.schema import POINT_COLUMNS, TIMELINE_ORDER, TRACK_ORDER
-from trackcraft.session import prepare_session
+from trackcraft.session import new_folder, prepare_session
 from trackcraft.sources import points as src
 from trackcraft.sources.files import discover_files
 from trackcraft.sources.fit import decode_fit_files as decode_fit
@@ -353,9 +353,37 @@ def build_tracks(spark: SparkSession, folder: str) -> DataFrame:
     return tracks.build_tracks(_points(spark, folder))
 
 
+def build_tracks_by_person(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every person's track table, written with its geometry to the new folder ``out`` (default: one for this session)."""
+    found = tracks.build_tracks_by_person(_points(spark, folder), src.read_table(spark, folder, "file_owners"))
+    out = out or new_folder(spark)
+    tracks.tracks_with_geometry(found).write.parquet(out)
+    return spark.read.parquet(out).select(*found.columns)
+
+
+def extrapolate_elevation_edges(spark: SparkSession, folder: str) -> DataFrame:
+    return elevation_jobs.extrapolate_edges(_points(spark, folder)).select("point_id", "source_file", "time", "lat", "lon", "ele")
+
+
+def track_speed_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.track_speeds(cleaning.cleaning_stages(_points(spark, folder), split=False).no_subtracks)
+
+
+def visit_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.visit_heatmap(clean_points(spark, folder))
+
+
+def compare_route_repeats(spark: SparkSession, folder: str, min_similarity: float = 0.5) -> DataFrame:
+    return activity.route_repeats(build_tracks(spark, folder), min_similarity)
+
+
 # ------------------------------------------------------------------ timeline
 
 
+def daily_activity_summary(spark: SparkSession, folder: str, pause_s: float = 300.0) -> DataFrame:
+    return activity.daily_activity(timeline_tracks_coarse(spark, folder), pause_s)
+
+
 def timeline_deltas(spark: SparkSession, folder: str, reset_s: float = 28_800.0) -> DataFrame:
     out = timeline.timeline_deltas(_points(spark, folder), reset_s)
     return out.select("point_id", "source_file", "time", "time_delta", "distance_delta")
@@ -473,6 +501,15 @@ def ingest_recordings(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_points(src.read_table(spark, folder, "gpx_files"), src.read_table(spark, folder, "fit_records"))
 
 
+def ingest_recording_folder(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Points of all GPX and FIT files, written with the list of damaged files to the new folder ``out`` (default: one for this session)."""
+    from trackcraft.plans.ingest import ingest_folder
+
+    prepare_session(spark)
+    files = [src.read_table(spark, folder, name).select("path", "length", "content") for name in ("gpx_files", "fit_files")]
+    return ingest_folder(files[0].unionByName(files[1]), out or new_folder(spark))
+
+
 def refresh_all_models(spark: SparkSession, folder: str) -> DataFrame:
     from trackcraft.plans.refresh import refresh_all_models as refresh
 
