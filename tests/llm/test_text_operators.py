@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+from trackcraft.llm import language_model
 from trackcraft.llm.decontamination import passage_overlaps
 from trackcraft.llm.language_model import backoff_scores
 from trackcraft.llm.near_duplicates import near_duplicate_groups
@@ -119,9 +120,11 @@ def test_quality_is_learnt_and_holds_for_unseen_texts(spark):
     assert scores[400] == scores[401] and 0 <= scores[400] <= 1
 
 
-def test_backoff_scores_match_plain_counting(spark):
-    texts = ["a b a b c", "a b d", "C a", None, ""]
-    found = {r.doc_id: r for r in backoff_scores(table(spark, texts), table(spark, texts)).collect()}
+@pytest.mark.parametrize("apart", [True, False])
+def test_backoff_scores_match_plain_counting(spark, apart, monkeypatch):
+    monkeypatch.setattr(language_model, "BUCKET_WORDS", 3)
+    texts = ["a b a b c", "a b d", "C a", None, "", "e"]
+    found = {r.doc_id: r for r in backoff_scores(table(spark, texts), table(spark, texts) if apart else None).collect()}
     words = [(t or "").lower().split() for t in texts]
     one = [w for t in words for w in t]
     two = [p for t in words for p in zip(t, t[1:])]
@@ -129,4 +132,11 @@ def test_backoff_scores_match_plain_counting(spark):
         if t:
             share = [two.count(p) / one.count(p[0]) if p in two and two.count(p) > 1 else 0.4 * one.count(p[1]) / len(one) for p in zip([None, *t], t)]
             assert found[k].log_score == pytest.approx(np.log(share).mean())
-    assert set(found) == {0, 1, 2}
+    assert set(found) == {0, 1, 2, 5}
+
+
+def test_backoff_scores_of_words_that_the_corpus_lacks(spark):
+    found = {r.doc_id: r.log_score for r in backoff_scores(table(spark, ["x y", "a"]), table(spark, ["a a b", "b"])).collect()}
+    assert found == {0: pytest.approx(np.log(0.4 / 4)), 1: pytest.approx(np.log(0.4 * 2 / 4))}
+    assert backoff_scores(table(spark, ["a"]), table(spark, [])).first().log_score == pytest.approx(np.log(0.4))
+    assert backoff_scores(table(spark, [None, " "])).count() == 0

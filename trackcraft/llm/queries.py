@@ -83,8 +83,7 @@ def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Mean log score of every document's words under the counts of all documents."""
-    docs = _table(spark, folder, "documents")
-    return backoff_scores(docs, docs)
+    return backoff_scores(_table(spark, folder, "documents"))
 
 
 def _tokenizer(name: str) -> str:
