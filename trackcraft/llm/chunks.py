@@ -14,13 +14,13 @@ from trackcraft.llm.words import text_bytes
 TABLE_BYTES = 24_000_000
 
 
-def gathered(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Join Arrow batches until their texts reach ``TABLE_BYTES``, so that few distinct-chunk tables are needed."""
+def gathered(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = TABLE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Join Arrow batches until their texts reach ``most`` bytes, so that few distinct-chunk tables are needed."""
     held, size = [], 0
     for batch in batches:
         held.append(batch)
         size += batch.column(text).nbytes
-        if size >= TABLE_BYTES:
+        if size >= most:
             yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
             held, size = [], 0
     if held and sum(map(len, held)):

@@ -27,6 +27,8 @@ from trackcraft.session import cut_lineage
 BACKOFF = 0.4
 #: Words of the corpus for each bucket of the count table.
 BUCKET_WORDS = 2**19
+#: Bytes of text in a block.  Larger blocks repeat fewer n-grams but take more memory.
+BLOCK_BYTES = 12_000_000
 
 
 class Grams(NamedTuple):
@@ -41,22 +43,37 @@ class Grams(NamedTuple):
 
 
 def _packed(values: np.ndarray) -> bytes:
-    return zlib.compress(values.tobytes(), 1)
+    """Numbers by byte plane, highest last, so that unused bytes take no room."""
+    return zlib.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
 
 
 def _unpacked(held: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(held), kind)
+    planes = np.frombuffer(zlib.decompress(held), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _steps(keys: np.ndarray) -> bytes:
+    """Ascending hashes as steps from one to the next."""
+    return _packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _keys(held: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(held, np.uint64), dtype=np.uint64)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts as numbers of the block's distinct words; texts without words are left out."""
-    for batch in gathered(batches):
-        found = [words(step.column("text")) for step in steps(iter([batch]))]
-        sizes = np.concatenate([np.diff(f.first) for f in found])
-        vocabulary, number = np.unique(np.concatenate([f.hash for f in found]), return_inverse=True)
+    for batch in gathered(batches, most=BLOCK_BYTES):
+        sizes, hashes = [], []
+        for step in steps(iter([batch])):
+            found = words(step.column("text"))
+            sizes.append(np.diff(found.first))
+            hashes.append(found.hash)
+        sizes = np.concatenate(sizes)
+        vocabulary, number = np.unique(np.concatenate(hashes), return_inverse=True)
         if len(number):
             ids = batch.column("doc_id").filter(pa.array(sizes > 0)).to_pylist()
-            row = {"block": uuid.uuid4().int >> 65, "ids": ids, "n_words": len(number), "sizes": _packed(sizes[sizes > 0]), "vocabulary": vocabulary.tobytes(), "words": _packed(number.astype(np.int32))}
+            row = {"block": uuid.uuid4().int >> 65, "ids": ids, "n_words": len(number), "sizes": _packed(sizes[sizes > 0]), "vocabulary": _steps(vocabulary), "words": _packed(number.astype(np.int32))}
             yield pa.RecordBatch.from_pylist([row], pa.schema([("block", pa.int64()), ("ids", pa.list_(pa.int64())), ("n_words", pa.int64()), ("sizes", pa.binary()), ("vocabulary", pa.binary()), ("words", pa.binary())]))
 
 
@@ -72,7 +89,7 @@ def _grams(vocabulary: np.ndarray, word: np.ndarray, sizes: np.ndarray) -> Grams
 
 def _of_block(row: dict) -> tuple[np.ndarray, np.ndarray, Grams]:
     word, sizes = _unpacked(row["words"], np.int32), _unpacked(row["sizes"], np.int64)
-    return word, sizes, _grams(np.frombuffer(row["vocabulary"], np.uint64), word, sizes)
+    return word, sizes, _grams(_keys(row["vocabulary"]), word, sizes)
 
 
 def _dealt(buckets: int, counts: bool, asks: bool):
@@ -89,7 +106,7 @@ def _dealt(buckets: int, counts: bool, asks: bool):
                 edge = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(keys))
                 parts = list(zip(edge[:-1].tolist(), edge[1:].tolist()))
                 columns = [pa.array(bucket[edge[:-1]]), pa.array([row["block"] if asks else None] * len(parts), pa.int64())]
-                columns += [pa.array([keys[a:b].tobytes() for a, b in parts], pa.binary()), pa.array([_packed(times[a:b]) for a, b in parts], pa.binary())]
+                columns += [pa.array([_steps(keys[a:b]) for a, b in parts], pa.binary()), pa.array([_packed(times[a:b]) for a, b in parts], pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["bucket", "block", "grams", "times"])
 
     return deal
@@ -97,7 +114,7 @@ def _dealt(buckets: int, counts: bool, asks: bool):
 
 def _counted(rows: pa.Table) -> pa.Table:
     """Add up one bucket of the count table and answer every block that asks."""
-    grams = [np.frombuffer(g, np.uint64) for g in rows["grams"].to_pylist()]
+    grams = [_keys(g) for g in rows["grams"].to_pylist()]
     number = np.unique(np.concatenate(grams), return_inverse=True)[1]
     total = np.bincount(number, np.concatenate([_unpacked(t, np.int64) for t in rows["times"].to_pylist()])).astype(np.int64)
     ends = np.cumsum([len(g) for g in grams])
