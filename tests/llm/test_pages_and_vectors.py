@@ -6,7 +6,7 @@ import hashlib
 
 import numpy as np
 
-from trackcraft.llm.vector_links import linked_vectors
+from trackcraft.llm.vector_links import link_recall, linked_vectors
 from trackcraft.llm.warc import read_warc, write_warc
 from trackcraft.session import new_folder
 
@@ -40,3 +40,20 @@ def test_links_match_brute_force(spark):
     for _ in range(20):
         group = np.array([group[row].min() for row in near])
     assert [found[k].component_id for k in range(304)] == [*group, 300, 301, 302, 303]
+
+
+def test_large_groups_keep_their_links_across_blocks(spark):
+    draw = np.random.default_rng(3)
+    x = draw.normal(size=(14000, 16))
+    x[:12000] = x[0] + 0.15 * draw.normal(size=(12000, 16))
+    x[13000:] = x[12000:13000] + 0.15 * draw.normal(size=(1000, 16))
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in linked_vectors(rows).collect()}
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    assert [found[k] for k in range(len(x))] == ((unit @ unit.T >= 0.95).sum(axis=1) - 1).tolist()
+
+
+def test_recall_tells_of_missing_links(spark):
+    nodes = spark.createDataFrame([(1, 1, [1.0, 0.0]), (2, 3, [1.0, 0.1]), (3, 1, [0.0, 1.0])], "node long, copies long, vector array<double>")
+    assert link_recall(nodes, spark.createDataFrame([(1, 3), (2, 1), (3, 0)], "node long, links long"), 0.95) == 1
+    assert link_recall(nodes, spark.createDataFrame([(1, 1), (2, 1), (3, 0)], "node long, links long"), 0.95) == 0.5
