@@ -57,3 +57,12 @@ def test_recall_tells_of_missing_links(spark):
     nodes = spark.createDataFrame([(1, 1, [1.0, 0.0]), (2, 3, [1.0, 0.1]), (3, 1, [0.0, 1.0])], "node long, copies long, vector array<double>")
     assert link_recall(nodes, spark.createDataFrame([(1, 3), (2, 1), (3, 0)], "node long, links long"), 0.95) == 1
     assert link_recall(nodes, spark.createDataFrame([(1, 1), (2, 1), (3, 0)], "node long, links long"), 0.95) == 0.5
+
+
+def test_two_tight_groups_in_range_are_linked_both_ways(spark):
+    draw = np.random.default_rng(4)
+    one, two = np.zeros(64), np.zeros(64)
+    one[0], two[:2] = 1, (0.965, (1 - 0.965**2) ** 0.5)
+    x = np.repeat([one, two], 60, axis=0) + 0.002 * draw.normal(size=(120, 64))
+    found = linked_vectors(spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")).collect()
+    assert {(r.n_links, r.component_id) for r in found} == {(119, 0)}
