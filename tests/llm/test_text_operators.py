@@ -7,12 +7,13 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from trackcraft.llm import language_model
 from trackcraft.llm.decontamination import passage_overlaps
 from trackcraft.llm.language_model import backoff_scores
-from trackcraft.llm.near_duplicates import near_duplicate_groups
+from trackcraft.llm.near_duplicates import BANDS, FUNCTIONS, _alike, near_duplicate_groups
 from trackcraft.llm.pieces import decode_pieces, encode_pieces
 from trackcraft.llm.quality import learn_quality, score_quality
 from trackcraft.llm.repeated_passages import repeated_passages, without_passages
@@ -140,3 +141,14 @@ def test_backoff_scores_of_words_that_the_corpus_lacks(spark):
     assert found == {0: pytest.approx(np.log(0.4 / 4)), 1: pytest.approx(np.log(0.4 * 2 / 4))}
     assert backoff_scores(table(spark, ["a"]), table(spark, [])).first().log_score == pytest.approx(np.log(0.4))
     assert backoff_scores(table(spark, [None, " "])).count() == 0
+
+
+def test_likely_pairs_survive_marks_that_agree_by_chance():
+    # Signatures made up for the test: the marks of band 0 agree, its full keys do not; band 1 is the first that is shared.
+    draw = np.random.default_rng(6)
+    one = draw.integers(0, 256, 2 * FUNCTIONS).astype(np.uint8)
+    two = one.copy()
+    two[-170:] += 1
+    bands = [np.arange(BANDS), np.where(np.arange(BANDS) == 1, 1, np.arange(BANDS) + 1000)]
+    rows = {"band": [1, 1], "i": [0, 0], "j": [0, 0], "number": [1, 1], "node": [5, 6], "of": [5, 6], "marks": [one.tobytes(), two.tobytes()], "bands": [b.tolist() for b in bands]}
+    assert [b.to_pylist() for b in _alike(iter([pa.RecordBatch.from_pydict(rows)]))] == [[{"a": 5, "b": 6}]]

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +26,8 @@ from trackcraft.session import cut_lineage
 #: 256 functions give 512 values, of which 51 bands take 5 each.  Two documents of similarity 0.75 miss
 #: each other in all bands in one of a million cases.
 FUNCTIONS, BANDS, WIDTH = 256, 51, 5
-#: Equal signature values below which a pair of one band is not compared in full: 0.75 less three standard deviations.
-LIKELY = 0.69 * 2 * FUNCTIONS
+#: Equal signature values below which a pair of one band is not compared in full: 0.75 less five standard deviations.
+LIKELY = 0.654 * 2 * FUNCTIONS
 #: Rows of one band that are compared with each other in one step; more are split into blocks.
 BLOCK = 1000
 
@@ -90,15 +91,15 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         band, i, j = (rows[c].to_numpy() for c in ("band", "i", "j"))
         edge = np.flatnonzero(np.concatenate([[True], (np.diff(band) != 0) | (np.diff(i) != 0) | (np.diff(j) != 0), [True]]))
         marks = np.frombuffer(b"".join(rows["marks"].to_pylist()), np.uint8).reshape(len(rows), -1)
+        keys = np.array(pc.list_flatten(rows["bands"])).reshape(len(rows), BANDS)
         node, of = rows["node"].to_numpy(), rows["of"].to_numpy()
         number = rows["number"].to_numpy()
         found = [np.zeros((0, 2), np.int64)]
         for a, b in zip(edge[:-1].tolist(), edge[1:].tolist()):
             for k in range(a, b - 1):
                 near = k + 1 + np.flatnonzero(of[k + 1 : b] != of[k])
-                equal = marks[near] == marks[k]
-                first = equal[:, : BANDS * WIDTH].reshape(-1, BANDS, WIDTH).all(axis=2).argmax(axis=1)
-                near = near[(equal.sum(axis=1) >= LIKELY) & (first == number[k])]  # once, in the first band that they share
+                near = near[(marks[near] == marks[k]).sum(axis=1) >= LIKELY]
+                near = near[(keys[near] == keys[k]).argmax(axis=1) == number[k]]  # once, in the first band that they share
                 found.append(np.stack([np.minimum(node[near], node[k]), np.maximum(node[near], node[k])], axis=1))
         out = np.unique(np.concatenate(found), axis=0)
         return pa.RecordBatch.from_arrays([pa.array(out[:, 0]), pa.array(out[:, 1])], ["a", "b"])
@@ -122,10 +123,10 @@ def _across(members: DataFrame, found: DataFrame, sketches: DataFrame) -> DataFr
     own = members.join(sized(found), "node", "left").select("number", "band", "node", F.coalesce("component", "node").alias("of"))
     split = own.groupBy("band").agg(F.min("of").alias("low"), F.max("of").alias("high"), F.ceil(F.count("*") / BLOCK).alias("blocks")).where("low < high").select("band", "blocks")
     own = own.join(sized(cut_lineage(split)), "band")
-    own = own.join(sketches.select(F.col("doc_id").alias("node"), "marks"), "node")
+    own = own.join(sketches.select(F.col("doc_id").alias("node"), "marks", "bands"), "node")
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     dealt = own.withColumn("own", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    dealt = dealt.select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "number", "node", "of", "marks")
+    dealt = dealt.select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "number", "node", "of", "marks", "bands")
     dealt = dealt.repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
     return cut_lineage(dealt.mapInArrow(_alike, "a long, b long").distinct())
 
