@@ -65,6 +65,21 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert all(kept[i] == texts[i] for i in (0, 1, 3, 4, 5))
 
 
+def test_repeats_among_many_variants_are_all_found(spark):
+    base, draw, texts = prose(20, 600), np.random.default_rng(21), []
+    for k in range(40):
+        new = prose(100 + k, 600)
+        texts.append([n if change else w for w, n, change in zip(base, new, draw.random(600) < 0.02)])
+    seen, repeated = set(), set()
+    for k, t in enumerate(texts):
+        for i in range(551):
+            if tuple(t[i : i + 50]) in seen:
+                repeated |= {(k, j) for j in range(i, i + 50)}
+        seen |= {tuple(t[i : i + 50]) for i in range(551)}
+    found = repeated_passages(table(spark, [" ".join(t) for t in texts])).collect()
+    assert {(r.doc_id, j) for r in found for j in range(r.word, r.word + r.words)} == repeated
+
+
 def test_passages_of_tests_are_found_despite_changed_words(spark):
     item = prose(10, 40)
     changed = [w if k % 6 else "other" for k, w in enumerate(item)]

@@ -1,11 +1,13 @@
 """Passages that occur more than once in a corpus, by a sparse suffix array.
 
 Only suffixes that begin at content-selected positions are kept: where the hash
-of a few words is the smallest of ``WINDOW`` neighbours.  Equal passages
-select equal positions, and one of ``passage`` words holds a selected position
-with ``passage - WINDOW + 1`` words to its right.  Suffixes are sorted by
-those words, neighbours that agree on them are laid over each other, and the
-match is extended left and right on the full texts.
+of a few words is the smallest of ``WINDOW`` neighbours.  Every passage has one
+such position that stands for it, the same in equal passages, with
+``passage - WINDOW + 1`` words of the passage to its right.  Suffixes are
+sorted by those words and by the passages they stand for, and neighbours that
+agree are paired.  Where only the first words agree, suffixes are paired by
+each whole passage.  The pairs are laid over each other and their matches
+extended left and right on the full texts.
 """
 
 from __future__ import annotations
@@ -27,28 +29,91 @@ from trackcraft.session import cut_lineage
 WINDOW, SEED = 16, 5
 
 
+def _anchors(seed: np.ndarray, passage: int, n: int) -> np.ndarray:
+    """For every run of ``passage`` words among ``n`` the selected position that stands for it."""
+    near = np.lib.stride_tricks.sliding_window_view(seed[: n - SEED + 1], WINDOW)[: n - passage + 1]
+    return near.argmin(axis=1) + np.arange(len(near))
+
+
 def _selected(passage: int):
-    """Suffixes at selected positions: a hash of their first words, the document and the word they begin at."""
+    """Suffixes at selected positions: a hash of their first words, one of all passages that the position stands for, the document and the word they begin at."""
     head = passage - WINDOW + 1
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches):
             found = words(batch.column("text"))
-            seed, suffix = runs(found.hash, SEED), runs(found.hash, head)
-            row, at = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            seed, suffix, whole = runs(found.hash, SEED), runs(found.hash, head), runs(found.hash, passage)
+            row, at, around = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
             for k, (a, b) in enumerate(zip(found.first[:-1].tolist(), found.first[1:].tolist())):
                 if b - a >= passage:
-                    near = np.lib.stride_tricks.sliding_window_view(seed[a : b - SEED + 1], WINDOW)
-                    here = np.unique(near.argmin(axis=1) + np.arange(len(near)))
-                    here = here[here <= b - a - head]
+                    here, first = np.unique(_anchors(seed[a:b], passage, b - a), return_index=True)
                     at.append(here)
                     row.append(np.full(len(here), k))
-            row, at = np.concatenate(row), np.concatenate(at)
-            yield pa.RecordBatch.from_arrays([pa.array(suffix[found.first[row] + at].view(np.int64)), batch.column("doc_id").take(pa.array(row)), pa.array(at)], ["suffix", "doc_id", "at"])
+                    around.append(np.add.reduceat(whole[a : b - passage + 1], first))
+            row, at, around = np.concatenate(row), np.concatenate(at), np.concatenate(around)
+            yield pa.RecordBatch.from_arrays([pa.array(suffix[found.first[row] + at].view(np.int64)), pa.array(around.view(np.int64)), batch.column("doc_id").take(pa.array(row)), pa.array(at)], ["suffix", "around", "doc_id", "at"])
 
     return select
 
 
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pair every sorted suffix with the one before it if both stand for the same passages.
+
+    Where suffixes begin alike but stand for different passages, the first of
+    each kind is listed without a partner.  So are those at the edges of a
+    partition, whose neighbours are not known here.
+    """
+    last, waiting = None, None
+    for batch in batches:
+        if not len(batch):
+            continue
+        suffix, around, doc, at = (batch.column(c).to_numpy() for c in ("suffix", "around", "doc_id", "at"))
+        edge = last is None
+        if edge:
+            last = suffix[0], around[0], doc[0], at[0]
+        before = [np.append(x, y[:-1]) for x, y in zip(last, (suffix, around, doc, at))]
+        new = suffix != before[0]
+        kind = new | (around != before[1])
+        same = np.flatnonzero(~kind)
+        if edge:
+            kind[0], same = True, same[1:]
+        group = np.cumsum(new)
+        several = np.bincount(group[kind & ~new], minlength=group[-1] + 1) > 0
+        alone = np.flatnonzero(kind & (~new | several[group]))
+        if waiting and several[0]:
+            yield _pairs(*([x] for x in waiting), [None], [None])
+            waiting = None
+        if new.any():
+            # The last group may go on in the next batch.
+            k = int(np.flatnonzero(new)[-1])
+            waiting = None if several[-1] else (suffix[k], doc[k], at[k])
+        yield _pairs(suffix[same], doc[same], at[same], before[2][same], before[3][same])
+        none = np.full(len(alone), None)
+        yield _pairs(suffix[alone], doc[alone], at[alone], none, none)
+        last = suffix[-1], around[-1], doc[-1], at[-1]
+    if waiting:
+        yield _pairs(*([x] for x in waiting), [None], [None])
+
+
+def _passages(passage: int):
+    """A hash of every passage that the listed positions of a text stand for, and the word it begins at."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in steps(batches):
+            found = words(batch.column("text"))
+            seed, whole = runs(found.hash, SEED), runs(found.hash, passage)
+            row, at, held = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+            for k, (a, b, places) in enumerate(zip(found.first[:-1].tolist(), found.first[1:].tolist(), batch.column("places").to_pylist())):
+                if b - a >= passage:
+                    here = np.flatnonzero(np.isin(_anchors(seed[a:b], passage, b - a), places))
+                    at.append(here)
+                    row.append(np.full(len(here), k))
+                    held.append(whole[a + here])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(held).view(np.int64)), batch.column("doc_id").take(pa.array(np.concatenate(row))), pa.array(np.concatenate(at))], ["suffix", "doc_id", "at"])
+
+    return cut
+
+
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pair every sorted suffix with the one before it if both begin alike; the ends of each partition are marked."""
     last = None
@@ -112,8 +177,14 @@ def repeated_passages(docs: DataFrame, passage: int = 50) -> DataFrame:
     alike.  Rows without a ``doc_id``, and null or shorter texts, hold none.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    suffixes = cut_lineage(texts.mapInArrow(_selected(passage), "suffix long, doc_id long, at long"))
-    ordered = suffixes.repartitionByRange("suffix", "doc_id", "at").sortWithinPartitions("suffix", "doc_id", "at")
+    suffixes = cut_lineage(texts.mapInArrow(_selected(passage), "suffix long, around long, doc_id long, at long"))
+    order = ["suffix", "around", "doc_id", "at"]
+    alike = suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_alike, "suffix long, doc_id long, at long, other_id long, other_at long")
+    alike = cut_lineage(alike)
+    # Suffixes that begin alike in different surroundings meet once more by each whole passage.
+    places = cut_lineage(alike.where("other_id is null").groupBy("doc_id").agg(F.collect_set("at").alias("places")))
+    whole = cut_lineage(texts.join(sized(places), "doc_id").mapInArrow(_passages(passage), "suffix long, doc_id long, at long"))
+    ordered = whole.repartitionByRange("suffix", "doc_id", "at").sortWithinPartitions("suffix", "doc_id", "at")
     near = cut_lineage(ordered.mapInArrow(_neighbours, "suffix long, doc_id long, at long, other_id long, other_at long"))
     # Two suffixes for each partition: neighbours across its edges.
     ends = sorted(tuple(r)[:3] for r in near.where("other_id is null").collect())
@@ -121,6 +192,7 @@ def repeated_passages(docs: DataFrame, passage: int = 50) -> DataFrame:
     near = near.where("other_id is not null")
     if seams:
         near = near.unionByName(docs.sparkSession.createDataFrame(seams, near.schema))
+    near = near.unionByName(alike.where("other_id is not null"))
     pairs = cut_lineage(near.groupBy("doc_id", "other_id").agg(F.collect_set(F.struct("at", "other_at")).alias("places")))
 
     needed = cut_lineage(pairs.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")).distinct())
