@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trackcraft.llm.decontamination import passage_overlaps
 from trackcraft.llm.near_duplicates import near_duplicate_groups
-from trackcraft.llm.pieces import encode_pieces
+from trackcraft.llm.pieces import decode_pieces, encode_pieces
 from trackcraft.llm.quality import learn_quality, score_quality
 from trackcraft.llm.repeated_passages import repeated_passages, without_passages
 from trackcraft.llm.tables import sized
@@ -55,9 +55,10 @@ def drop_test_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """SentencePiece ids of every remaining text."""
+    """SentencePiece ids of every remaining text, and the text that they decode to."""
     _prepared(spark)
-    return encode_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return decode_pieces(encode_pieces(docs, model), model)
 
 
 STAGES = [

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from trackcraft.llm import language_model
 from trackcraft.llm.decontamination import passage_overlaps
 from trackcraft.llm.language_model import backoff_scores
@@ -127,6 +128,13 @@ def test_pieces_equal_the_library(spark):
         assert (np.frombuffer(row.ids, "<u4").tolist(), row.text) == (ids, library.decode(ids))
 
 
+def test_the_last_stage_returns_decoded_texts(spark):
+    if not os.path.exists(os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")):
+        pytest.skip("TOKENIZER_DIR is not set")
+    found = {r.doc_id: r.text for r in corpus_pipeline.encode(spark, table(spark, ["one two", "three"]), "").collect()}
+    assert found == {0: "one two", 1: "three"}
+
+
 def test_quality_is_learnt_and_holds_for_unseen_texts(spark):
     texts = [" ".join(prose(k, 60)) + (" &&& $$$" * 20 if k % 2 else "") for k in range(400)]
     docs = table(spark, [*texts, None, ""])
