@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trackcraft.llm.decontamination import passage_overlaps
 from trackcraft.llm.language_model import backoff_scores
+from trackcraft.llm.nearest import nearest_neighbours
 from trackcraft.llm.near_duplicates import near_duplicate_groups
 from trackcraft.llm.pieces import decode_pieces, encode_pieces
 from trackcraft.llm.quality import held_out, learn_quality, score_quality
@@ -81,6 +82,11 @@ def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     return linked_vectors(_table(spark, folder, "embeddings"))
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty embeddings of largest inner product with every twentieth one."""
+    return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Mean log score of every document's words under the counts of all documents."""
     return backoff_scores(_table(spark, folder, "documents"))
