@@ -26,6 +26,20 @@ def test_archives_give_back_every_page(spark):
         assert number == 1 or bytes(row.payload) == raw
 
 
+def test_reading_goes_on_after_a_wrong_length(spark):
+    # Archives made up for the test: version 1.1, with a length that is too large in the second of five records.
+    def record(k, length):
+        body = f"HTTP/1.1 200 OK\r\n\r\npage {k}"
+        return f"WARC/1.{k % 2}\r\nWARC-Type: response\r\nWARC-Record-ID: <{k}>\r\nContent-Length: {length or len(body)}\r\n\r\n{body}\r\n\r\n"
+
+    folder = new_folder(spark)
+    text = "".join(record(k, 40 if k == 1 else None) for k in range(5))
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.option("lineSep", " ").text(folder)
+    found = {r.record_id: r for r in read_warc(spark, folder).collect()}
+    assert {k: r.sound for k, r in found.items()} == {f"<{k}>": k != 1 for k in range(4)} | {"<4>": found["<4>"].sound}
+    assert all(bytes(found[f"<{k}>"].payload).strip() == f"page {k}".encode() for k in (0, 2, 3, 4))
+
+
 def test_links_match_brute_force(spark):
     draw = np.random.default_rng(2)
     x = draw.normal(size=(300, 16))

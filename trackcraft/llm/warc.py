@@ -18,7 +18,8 @@ from trackcraft._shipping import ship_by_value
 from trackcraft.llm.tables import sized
 from trackcraft.session import cut_lineage
 
-MAGIC, BLANK = "WARC/1.0\r\n", "\r\n\r\n"
+#: How records of all versions 1.x begin; the version's last digit follows.
+MAGIC, BLANK = "WARC/1.", "\r\n\r\n"
 #: Payloads of fewer bytes are always stored in full.
 REVISIT_BYTES = 1000
 
@@ -41,7 +42,7 @@ def write_warc(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z"
     http = F.format_string("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n", "n")
     url = F.regexp_replace("url", r"[\x00-\x20\x7f]", "%20")
     record = F.concat(
-        F.lit(MAGIC), F.when(F.col("again"), "WARC-Type: revisit\r\n").otherwise("WARC-Type: response\r\n"),
+        F.lit(MAGIC + "0\r\n"), F.when(F.col("again"), "WARC-Type: revisit\r\n").otherwise("WARC-Type: response\r\n"),
         F.lit("WARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(f">\r\nWARC-Date: {date}\r\n"),
         F.coalesce(F.concat(F.lit("WARC-Target-URI: "), url, F.lit("\r\n")), F.lit("")),
         F.when(F.col("again"), F.concat(F.lit("WARC-Profile: http://netpreserve.org/warc/1.0/revisit/identical-payload-digest\r\nWARC-Refers-To: <urn:page:"), F.col("first").cast("string"), F.lit(">\r\n"))).otherwise(""),
@@ -78,13 +79,17 @@ def _chain(table: pa.Table) -> pa.Table:
 
     ``table`` has a row for each place where a record could begin: its offset
     and that of its successor.  Pointer jumping doubles the reach from the
-    start with every step.
+    start with every step.  A place whose successor is no such place, as after
+    a wrong length, goes on with the next one that has a successor.
     """
     table = table.sort_by("at")
     at, to = table["at"].to_numpy(), table["to"].fill_null(-1).to_numpy()
-    end = len(at)
+    end, last = len(at), table["at"][-1].as_py() + table["size"][-1].as_py()
     jump = np.append(np.searchsorted(at, to), end)
     jump[:-1][(to < 0) | (np.append(at, -1)[jump[:-1]] != to)] = end
+    sound = (jump[:-1] < end) | (to == last)
+    after = np.minimum.accumulate(np.append(np.where(sound, np.arange(end), end), end)[::-1])[::-1]
+    jump[:-1] = np.where(sound, jump[:-1], after[1:])
     reached = np.zeros(end + 1, bool)
     reached[0] = True
     while not reached[jump[reached]].all():
@@ -92,31 +97,32 @@ def _chain(table: pa.Table) -> pa.Table:
         jump = jump[jump]
     starts = np.maximum.accumulate(np.where(reached[:-1], np.arange(end), 0))
     ids = table["id"].to_numpy()
-    return pa.table({"id": ids, "record": ids[starts], "pieces": np.bincount(starts, minlength=end)[starts]})
+    return pa.table({"id": ids, "record": ids[starts], "pieces": np.bincount(starts, minlength=end)[starts], "sound": sound[starts]})
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """``record_id, type, uri, date, refers_to, payload_bytes, payload_digest, payload`` of every record.
 
     Archives may be plain or gzip files with any payload bytes.  A revisit has
-    no ``payload``; its length and digest are those it names.  A file's list of
-    record offsets, some 24 bytes a record, is held by one task; its payloads
-    are not.
+    no ``payload``; its length and digest are those it names.  ``sound`` is
+    false where a record's length does not lead to the next record: its payload
+    is uncertain, and reading goes on behind it.  A file's list of record
+    offsets, some 24 bytes a record, is held by one task; its payloads are not.
     """
     raw = spark.read.option("lineSep", MAGIC).text(folder).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("id"))
     length = _field("head", "Content-Length").try_cast("long")
-    whole = F.when(F.instr("value", BLANK) > 0, F.octet_length("head") + length + len(MAGIC + BLANK + BLANK))
+    whole = F.when((F.instr("value", BLANK) > 0) & F.col("value").rlike(r"^\d\r\n"), F.octet_length("head") + length + len(MAGIC + BLANK + BLANK))
     pieces = cut_lineage(raw.withColumn("head", _head("value")).select("file", "split", "id", (F.octet_length("value") + len(MAGIC)).cast("long").alias("size"), whole.alias("whole"), "value"), codec="zstd")
 
     # What stands before a file's first magic is one piece too; it is empty in a sound archive.
     order = Window.partitionBy("file").orderBy("split", "id")
-    places = pieces.select("file", "id", "whole", (F.sum("size").over(order) - F.col("size") - len(MAGIC)).alias("at")).where("at >= 0")
-    chained = places.select("file", "id", "at", (F.col("at") + F.col("whole")).alias("to")).groupBy("file").applyInArrow(_chain, "id long, record long, pieces long")
+    places = pieces.select("file", "id", "whole", "size", (F.sum("size").over(order) - F.col("size") - len(MAGIC)).alias("at")).where("at >= 0")
+    chained = places.select("file", "id", "at", "size", (F.col("at") + F.col("whole")).alias("to")).groupBy("file").applyInArrow(_chain, "id long, record long, pieces long, sound boolean")
     owners = cut_lineage(chained)
 
     owned = pieces.select("id", "value").join(sized(owners), "id")
-    split = owned.where("pieces > 1").groupBy("record").agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("id", "value"))), lambda x: x["value"]), MAGIC).alias("value"))
-    records = owned.where("pieces = 1").select("value").unionByName(split.select("value"))
+    split = owned.where("pieces > 1").groupBy("record").agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("id", "value"))), lambda x: x["value"]), MAGIC).alias("value"), F.first("sound").alias("sound"))
+    records = owned.where("pieces = 1").select("value", "sound").unionByName(split.select("value", "sound"))
 
     body = F.expr("substring(cast(value as binary), octet_length(head) + 5, cast(length as int))")
     payload = F.expr("substring(body, octet_length(http) + 5, octet_length(body))")
@@ -125,7 +131,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     return parsed.select(
         _field("head", "WARC-Record-ID").alias("record_id"), _field("head", "WARC-Type").alias("type"), _field("head", "WARC-Target-URI").alias("uri"), _field("head", "WARC-Date").alias("date"), _field("head", "WARC-Refers-To").alias("refers_to"),
         F.coalesce(F.octet_length("payload"), _field("http", "Content-Length").try_cast("int")).cast("long").alias("payload_bytes"),
-        F.coalesce(F.sha1("payload"), F.substring_index(_field("head", "WARC-Payload-Digest"), ":", -1)).alias("payload_digest"), "payload",
+        F.coalesce(F.sha1("payload"), F.substring_index(_field("head", "WARC-Payload-Digest"), ":", -1)).alias("payload_digest"), "payload", "sound",
     )
 
 
