@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from trackcraft._shipping import ship_by_value
 from trackcraft.llm.components import connected_components
 from trackcraft.llm.tables import sized
-from trackcraft.llm.words import mix, shingle_sets, steps
+from trackcraft.llm.words import lean, mix, shingle_sets, steps
 from trackcraft.session import cut_lineage
 
 #: 256 functions give 512 values, of which 51 bands take 5 each.  Two documents of similarity 0.75 miss
@@ -30,6 +30,8 @@ FUNCTIONS, BANDS, WIDTH = 256, 51, 5
 LIKELY = 0.654 * 2 * FUNCTIONS
 #: Rows of one band that are compared with each other in one step; more are split into blocks.
 BLOCK = 1000
+#: Shingles of sets that are also paired by the shingles themselves: with few of them, signatures vary most.
+SMALL = 6
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,7 +46,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for out in (prints, bands, marks):
                     out.append(None)
                 continue
-            prints.append(int((mix(found).sum() ^ np.uint64(len(found))).view(np.int64)))
+            prints.append(np.array([mix(found).sum() ^ np.uint64(len(found)), mix(found ^ factors[1]).sum()]).tobytes())
             low, high = np.full(FUNCTIONS, 2**64 - 1, np.uint64), np.zeros(FUNCTIONS, np.uint64)
             for at in range(0, len(found), 512):
                 each = factors[:, None] * found[at : at + 512]
@@ -55,8 +57,12 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             marks.append(values.astype(np.uint8).tobytes())
             for column in values[: len(band) * WIDTH].reshape(-1, WIDTH).T:
                 key = mix(key * factors[0] + column)
+            if len(found) <= SMALL:
+                # Sets this alike share one of their smallest shingles, whatever the functions say.
+                least = found[: len(found) // 4 + 1]
+                key[(least % np.uint64(BANDS)).astype(np.int64)] = least
             bands.append(key.view(np.int64))
-        yield pa.RecordBatch.from_arrays([ids.cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(marks, pa.binary())], ["doc_id", "n_shingles", "set_id", "bands", "marks"])
+        yield pa.RecordBatch.from_arrays([ids.cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(marks, pa.binary())], ["doc_id", "n_shingles", "set_id", "bands", "marks"])
 
 
 def _confirm(threshold: int):
@@ -81,7 +87,7 @@ def _linked(texts: DataFrame, pairs: DataFrame, threshold: int) -> DataFrame:
     held = cut_lineage(texts.join(sized(needed), "doc_id", "left_semi"))
     both = pairs.join(held.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     both = both.join(held.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-    return cut_lineage(both.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(threshold), "a long, b long"))
+    return cut_lineage(both.select("a", "b", "text_a", "text_b").mapInArrow(lean(_confirm(threshold)), "a long, b long"))
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +134,7 @@ def _across(members: DataFrame, found: DataFrame, sketches: DataFrame) -> DataFr
     dealt = own.withColumn("own", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     dealt = dealt.select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "number", "node", "of", "marks", "bands")
     dealt = dealt.repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
-    return cut_lineage(dealt.mapInArrow(_alike, "a long, b long").distinct())
+    return cut_lineage(dealt.mapInArrow(lean(_alike), "a long, b long").distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: int = 75) -> DataFrame:
@@ -142,7 +148,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: int = 75) -> DataFrame:
     ``doc_id`` have the same component; rows without one have none and are kept.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sketches = cut_lineage(texts.mapInArrow(_sketches, "doc_id long, n_shingles long, set_id long, bands array<long>, marks binary"))
+    sketches = cut_lineage(texts.mapInArrow(lean(_sketches), "doc_id long, n_shingles long, set_id binary, bands array<long>, marks binary"))
     nodes = cut_lineage(sketches.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("node")).where("node is not null"))
     keys = sketches.join(sized(nodes.select(F.col("node").alias("doc_id"))), "doc_id", "left_semi").select(F.col("doc_id").alias("node"), F.posexplode("bands").alias("number", "band"))
     shared = cut_lineage(keys.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("z")).where("a < z").select("band", "a"))

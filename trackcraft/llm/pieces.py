@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from trackcraft._shipping import ship_by_value
 from trackcraft.llm.chunks import gathered, ids_by_chunk, ragged
-from trackcraft.llm.words import steps, text_bytes
+from trackcraft.llm.words import lean, steps, text_bytes
 
 MARK = "▁"
 
@@ -74,7 +74,7 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
             at = (4 * (at + 2 * np.arange(len(at)))).astype(np.int32)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(at), pa.py_buffer(ids)])], ["doc_id", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, "doc_id long, ids binary")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(lean(encode), "doc_id long, ids binary")
 
 
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
@@ -100,7 +100,7 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
                     texts.append(library.decode(ids[at[k] : at[k + 1]].tolist()))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids binary, text string")
+    return encoded.select("doc_id", "ids").mapInArrow(lean(decode), "doc_id long, ids binary, text string")
 
 
 def _piece_bytes(library, number: int) -> bytes:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trackcraft._shipping import ship_by_value
-from trackcraft.llm.words import steps, words
+from trackcraft.llm.words import lean, steps, words
 from trackcraft.session import cut_lineage
 
 #: Vectors are kept for this many word hashes, with so many numbers each.
@@ -114,7 +114,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = 8000) -> Model
     known = known.groupBy("doc_id").agg(F.max("quality").alias("quality")).orderBy(F.xxhash64("doc_id")).limit(rows)
     sample = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"))
     total = np.zeros((WORDS, WIDTH), np.float32)
-    for part in sample.select("text").coalesce(4).mapInArrow(_context, "total binary").toLocalIterator():
+    for part in sample.select("text").coalesce(4).mapInArrow(lean(_context), "total binary").toLocalIterator():
         total += np.frombuffer(part[0], np.float32).reshape(WORDS, WIDTH)
     vectors = total / np.maximum(1e-6, np.linalg.norm(total, axis=1, keepdims=True))
 
@@ -122,7 +122,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = 8000) -> Model
         for batch in steps(batches):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"), pa.array(list(_pool(batch.column("text"), vectors)), pa.list_(pa.float64()))], ["doc_id", "quality", "x"])
 
-    found = sample.select(F.col("doc_id").cast("long"), F.col("quality").cast("double"), "text").mapInArrow(pooled, "doc_id long, quality double, x array<double>").orderBy(F.xxhash64("doc_id")).toPandas()
+    found = sample.select(F.col("doc_id").cast("long"), F.col("quality").cast("double"), "text").mapInArrow(lean(pooled), "doc_id long, quality double, x array<double>").orderBy(F.xxhash64("doc_id")).toPandas()
     if not len(found):
         zero = np.zeros(WIDTH)
         return Model(vectors, zero, zero + 1, np.zeros((WIDTH, 1)), np.zeros(1), np.zeros(1), 0.0, 1.0)
@@ -146,7 +146,7 @@ def score_quality(docs: DataFrame, model: Model, column: str = "score") -> DataF
     docs = docs.drop(column)
     names = docs.columns
     schema = T.StructType([*docs.schema, T.StructField(column, T.DoubleType())])
-    return docs.mapInArrow(score, schema)
+    return docs.mapInArrow(lean(score), schema)
 
 
 ship_by_value(__name__)

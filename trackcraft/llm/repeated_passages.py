@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trackcraft._shipping import ship_by_value
-from trackcraft.llm.tables import sized
-from trackcraft.llm.words import runs, steps, words
+from trackcraft.llm.tables import sized, unused
+from trackcraft.llm.words import lean, runs, steps, words
 from trackcraft.session import cut_lineage
 
 #: Neighbours among which a position is selected, and the words whose hash decides.
@@ -177,15 +177,15 @@ def repeated_passages(docs: DataFrame, passage: int = 50) -> DataFrame:
     alike.  Rows without a ``doc_id``, and null or shorter texts, hold none.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    suffixes = cut_lineage(texts.mapInArrow(_selected(passage), "suffix long, around long, doc_id long, at long"))
+    suffixes = cut_lineage(texts.mapInArrow(lean(_selected(passage)), "suffix long, around long, doc_id long, at long"))
     order = ["suffix", "around", "doc_id", "at"]
-    alike = suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_alike, "suffix long, doc_id long, at long, other_id long, other_at long")
+    alike = suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(lean(_alike), "suffix long, doc_id long, at long, other_id long, other_at long")
     alike = cut_lineage(alike)
     # Suffixes that begin alike in different surroundings meet once more by each whole passage.
     places = cut_lineage(alike.where("other_id is null").groupBy("doc_id").agg(F.collect_set("at").alias("places")))
-    whole = cut_lineage(texts.join(sized(places), "doc_id").mapInArrow(_passages(passage), "suffix long, doc_id long, at long"))
+    whole = cut_lineage(texts.join(sized(places), "doc_id").mapInArrow(lean(_passages(passage)), "suffix long, doc_id long, at long"))
     ordered = whole.repartitionByRange("suffix", "doc_id", "at").sortWithinPartitions("suffix", "doc_id", "at")
-    near = cut_lineage(ordered.mapInArrow(_neighbours, "suffix long, doc_id long, at long, other_id long, other_at long"))
+    near = cut_lineage(ordered.mapInArrow(lean(_neighbours), "suffix long, doc_id long, at long, other_id long, other_at long"))
     # Two suffixes for each partition: neighbours across its edges.
     ends = sorted(tuple(r)[:3] for r in near.where("other_id is null").collect())
     seams = [(*b, *a[1:]) for a, b in zip(ends, ends[1:]) if a[0] == b[0] and a != b]
@@ -198,18 +198,19 @@ def repeated_passages(docs: DataFrame, passage: int = 50) -> DataFrame:
     needed = cut_lineage(pairs.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")).distinct())
     held = cut_lineage(texts.join(sized(needed), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     both = pairs.join(held, "doc_id").join(held.select(F.col("doc_id").alias("other_id"), F.col("text").alias("other_text")), "other_id")
-    return both.select("doc_id", "other_id", "places", "text", "other_text").mapInArrow(_extended(passage), "doc_id long, other_id long, word long, words long, begin long, end long")
+    return both.select("doc_id", "other_id", "places", "text", "other_text").mapInArrow(lean(_extended(passage)), "doc_id long, other_id long, word long, words long, begin long, end long")
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` with the listed ``passages`` cut out of ``text``; other rows and columns stay as they are."""
-    spans = cut_lineage(passages.groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end")).alias("_spans")))
+    spans_of = unused(docs, "spans")
+    spans = cut_lineage(passages.groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end")).alias(spans_of)))
     names = docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            for k, spans in enumerate(batch.column("_spans").to_pylist()):
+            for k, spans in enumerate(batch.column(spans_of).to_pylist()):
                 raw = texts[k].encode()
                 base = len(raw) - len(raw.lstrip(b" \t\n\x0b\x0c\r"))
                 kept, at = [], 0
@@ -220,8 +221,8 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in names], names)
 
     marked = docs.join(sized(spans), "doc_id", "left")
-    changed = marked.where("_spans is not null and text is not null").mapInArrow(cut, T.StructType(docs.schema.fields))
-    return marked.where("_spans is null or text is null").select(*names).unionByName(changed)
+    changed = marked.where(F.col(spans_of).isNotNull() & F.col("text").isNotNull()).mapInArrow(lean(cut), T.StructType(docs.schema.fields))
+    return marked.where(F.col(spans_of).isNull() | F.col("text").isNull()).select(*names).unionByName(changed)
 
 
 ship_by_value(__name__)

@@ -28,11 +28,12 @@ def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     piece should, as when a third of all rows are one text, is divided by
     ``doc_id``.  Columns named like the three new ones are replaced.
     """
-    rows = docs.drop("size", "shard", "slot").withColumns({
-        "size": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1,
-        "_key": F.xxhash64("text"),
-        "_salt": F.xxhash64("doc_id", F.lit("salt")),
-    })
+    rows = docs.select(
+        F.struct(*[c for c in docs.columns if c.lower() not in ("size", "shard", "slot")]).alias("row"),
+        (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("size"),
+        F.xxhash64("text").alias("_key"),
+        F.xxhash64("doc_id", F.lit("salt")).alias("_salt"),
+    )
     narrow = cut_lineage(rows.select("size", "_key", "_salt"))
     total = narrow.agg(F.sum("size")).first()[0] or 0
     n = shards * RANGES
@@ -68,5 +69,5 @@ def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     pieces = cut_lineage(pieces.select("_range", "_piece", "shard", before.alias("_before")))
 
     found = pieced(rows).join(sized(pieces), ["_range", "_piece"])
-    within = F.row_number().over(Window.partitionBy("_range", "_piece").orderBy("_key", "doc_id"))
-    return found.withColumn("slot", F.col("_before") + within - 1).drop("_range", "_piece", "_before", "_key", "_salt")
+    within = F.row_number().over(Window.partitionBy("_range", "_piece").orderBy("_key", "row.doc_id"))
+    return found.withColumn("slot", F.col("_before") + within - 1).select("row.*", "size", "shard", "slot")

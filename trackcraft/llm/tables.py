@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 1_000_000
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as ``df`` needs to have no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def sized(small: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """``small``, marked for broadcast if it has at most ``rows`` rows; a larger one is joined by shuffle.
 

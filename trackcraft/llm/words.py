@@ -7,7 +7,9 @@ in every task and on every machine.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +19,7 @@ from trackcraft._shipping import ship_by_value
 
 SPACES = (0x20, *range(0x09, 0x0E))
 #: Text bytes that one step of a task looks at together; a longer text is taken alone.
-STEP_BYTES = 4_000_000
+STEP_BYTES = 2_000_000
 
 _M1, _M2 = np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53)
 _S33 = np.uint64(33)
@@ -40,6 +42,19 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> _S33)
 
 
+def lean(task: Callable) -> Callable:
+    """``task``, an Arrow function of a stage, giving its memory back when it ends: later stages reuse the Python process."""
+
+    @wraps(task)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)
+
+    return run
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text column end to end, and each row's offsets in them; null counts as empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
