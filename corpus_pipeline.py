@@ -15,7 +15,7 @@ from trackcraft.llm.near_duplicates import near_duplicate_groups
 from trackcraft.llm.pieces import decode_pieces, encode_pieces
 from trackcraft.llm.quality import learn_quality, score_quality
 from trackcraft.llm.repeated_passages import repeated_passages, without_passages
-from trackcraft.llm.tables import sized
+from trackcraft.llm.tables import sized, unused
 from trackcraft.session import cut_lineage, prepare_session
 
 #: Documents with a lower probability of being good are rejected.
@@ -31,7 +31,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     known = _prepared(spark).read.parquet(f"{sf_dir}/documents.parquet")
     model = learn_quality(known, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_quality(docs, model, "_score").where(F.col("_score") >= GOOD).drop("_score")
+    score = unused(docs, "score")
+    return score_quality(docs, model, score).where(F.col(score) >= GOOD).drop(score)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
