@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from trackcraft._shipping import ship_by_value
 from trackcraft.llm.words import text_bytes
@@ -35,6 +36,23 @@ def ragged(values: np.ndarray, first: np.ndarray, count: np.ndarray) -> np.ndarr
     return values[at]
 
 
+def remembered(encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """``encode`` for :func:`ids_by_chunk`, called once for each chunk as long as the result is held."""
+    known, ids, first, count = pa.array([], pa.binary()), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def look_up(chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        nonlocal known, ids, first, count
+        new = chunks.filter(pc.is_null(pc.index_in(chunks, known))) if len(known) else chunks
+        if len(new):
+            new_ids, new_count = encode(new)
+            first = np.append(first, len(ids) + np.cumsum(new_count) - new_count)
+            known, ids, count = pa.concat_arrays([known, new]), np.append(ids, new_ids), np.append(count, new_count)
+        at = pc.index_in(chunks, known).to_numpy(zero_copy_only=False)
+        return ragged(ids, first[at], count[at]), count[at]
+
+    return look_up
+
+
 def ids_by_chunk(texts: pa.Array, cuts: Callable[[np.ndarray], np.ndarray], encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """The ids of every text end to end, and each row's offsets in them.
 

@@ -22,11 +22,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackcraft._shipping import ship_by_value
-from trackcraft.llm.chunks import gathered, ids_by_chunk, ragged
+from trackcraft.llm.chunks import gathered, ids_by_chunk, ragged, remembered
+from trackcraft.llm.words import lean
 from trackcraft.session import cut_lineage
 
 #: Ids in a block, unless a single document has more.
 BLOCK_IDS = 1_000_000
+#: Text bytes of one task: the more it holds, the fewer chunks are encoded again elsewhere.
+TASK_BYTES = 64_000_000
 _LENGTHS = np.array([[1 + (c >> 2 * k & 3) for k in range(4)] for c in range(256)], np.int64)
 
 
@@ -91,7 +94,7 @@ def encode_in_order(docs: DataFrame, tokenizer: str, end_id: int = 0) -> DataFra
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk_ids, start = _encoder(tokenizer), 0
+        chunk_ids, start = remembered(_encoder(tokenizer)), 0
         for batch in gathered(batches):
             ids, at = ids_by_chunk(batch.column("text"), safe_cuts, chunk_ids)
             ids = np.insert(ids, at[1:], end_id).astype("<u4")
@@ -101,8 +104,9 @@ def encode_in_order(docs: DataFrame, tokenizer: str, end_id: int = 0) -> DataFra
             start += int(at[-1])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").withColumn("shard", F.spark_partition_id())
-    return rows.mapInArrow(encode, "shard int, start long, doc_id long, n_tokens long, ids binary")
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    rows = rows.repartitionByRange(-(-size // TASK_BYTES) or 1, "doc_id").sortWithinPartitions("doc_id", "text").withColumn("shard", F.spark_partition_id())
+    return rows.mapInArrow(lean(encode), "shard int, start long, doc_id long, n_tokens long, ids binary")
 
 
 def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
@@ -165,13 +169,13 @@ def write_ids(encoded: DataFrame, folder: str) -> None:
     """Write the rows of ``encode_in_order`` as an id file set in the new ``folder``."""
     spark = encoded.sparkSession
     encoded = cut_lineage(encoded, codec="zstd")
-    uses = encoded.select("ids").mapInArrow(_uses, "id long, uses long").groupBy("id").agg(F.sum("uses").alias("uses")).toPandas()
+    uses = encoded.select("ids").mapInArrow(lean(_uses), "id long, uses long").groupBy("id").agg(F.sum("uses").alias("uses")).toPandas()
     uses = uses.sort_values(["uses", "id"], ascending=[False, True])  # a row for each vocabulary entry at most
     rank_of = np.zeros(int(uses["id"].max()) + 1 if len(uses) else 1, np.uint32)
     rank_of[uses["id"].to_numpy(np.int64)] = np.arange(len(uses))
     ranks = spark.createDataFrame(list(zip(range(len(uses)), uses["id"].tolist(), uses["uses"].tolist())), "rank long, id long, uses long")
     ranks.coalesce(1).write.parquet(f"{folder}/ranks")
-    encoded.mapInArrow(_blocks(rank_of), "shard int, start long, doc_ids array<long>, counts array<long>, control binary, data binary").write.option("compression", "none").parquet(f"{folder}/blocks")
+    encoded.mapInArrow(lean(_blocks(rank_of)), "shard int, start long, doc_ids array<long>, counts array<long>, control binary, data binary").write.option("compression", "none").parquet(f"{folder}/blocks")
 
 
 def read_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,7 +196,7 @@ def read_ids(spark: SparkSession, folder: str) -> DataFrame:
     blocks = spark.read.parquet(f"{folder}/blocks")
     sizes = blocks.groupBy("shard").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
     before = sizes.select("shard", (F.sum("n").over(Window.orderBy("shard")) - F.col("n")).alias("before"))  # a row for each shard
-    found = blocks.mapInArrow(decode, "shard int, doc_id long, start long, n_tokens long, ids binary")
+    found = blocks.mapInArrow(lean(decode), "shard int, doc_id long, start long, n_tokens long, ids binary")
     return found.join(F.broadcast(before), "shard").select("doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids")
 
 
