@@ -98,7 +98,8 @@ def with_proofs(leaves: DataFrame, part: str, order: str, width: int = WIDTH) ->
     """
     rows = leaves.select(F.struct(*[c for c in leaves.columns if c not in ("subroot", "root", "path")]).alias("row"))
     rows = rows.select("row", F.col("row")[part].alias("part"), F.col("row")[order].alias("order"), F.col("row")["leaf"].alias("digest"))
-    rows = numbered(rows, "part", "order", "digest", name="at")
+    # Stored first: finding the ranges reads the rows once more, which would hash all records again.
+    rows = numbered(cut_lineage(rows), "part", "order", "digest", name="at")
     parts = cut_lineage(rows.groupBy("part").agg(F.min("at").alias("first"), F.count("*").alias("of")))
     parts = numbered(parts, "part", name="tree")
     most, trees = parts.agg(F.max("of"), F.count("*")).first()
