@@ -175,3 +175,18 @@ def test_likely_pairs_survive_marks_that_agree_by_chance():
     bands = [np.arange(BANDS), np.where(np.arange(BANDS) == 1, 1, np.arange(BANDS) + 1000)]
     rows = {"band": [1, 1], "i": [0, 0], "j": [0, 0], "number": [1, 1], "node": [5, 6], "of": [5, 6], "marks": [one.tobytes(), two.tobytes()], "bands": [b.tolist() for b in bands]}
     assert [b.to_pylist() for b in _alike(iter([pa.RecordBatch.from_pydict(rows)]))] == [[{"a": 5, "b": 6}]]
+
+
+def test_columns_named_like_temporary_ones_survive(spark):
+    names = ["_key", "_range", "_piece", "row", "spans", "_spans", "_score"]
+    docs = spark.createDataFrame([(k, " ".join(prose(k % 2, 80)), *names) for k in range(4)], ["doc_id", "text", *names])
+    assert assign_shards(docs, 2).select(*names).distinct().count() == 1
+    cut = without_passages(docs, repeated_passages(docs))
+    assert cut.columns == docs.columns and sorted(r.doc_id for r in cut.where("text = ''").collect()) == [2, 3]
+
+
+def test_small_sets_meet_by_their_shingles(spark):
+    # Three of four shingles shared: too few for signatures alone to be sure.
+    texts = [t for k in range(300) for t in (f"a{k} b c d e{k} f{k} g{k}", f"a{k} b c d e{k} f{k} g{k} h{k}")]
+    found = near_duplicate_groups(table(spark, texts)).where("not kept").count()
+    assert found == 300
