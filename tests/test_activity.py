@@ -10,7 +10,7 @@ import pytest
 from tests.points import point, points
 from trackcraft import tables
 from trackcraft.functions.numeric import grid_cell
-from trackcraft.plans import activity, elevation_jobs, tracks
+from trackcraft.plans import activity, cleaning, elevation_jobs, people, timeline_jobs, tracks
 from trackcraft.sources.sinks import materialize
 
 
@@ -80,11 +80,25 @@ def test_routes_share_half_of_their_cells(spark):
 def test_people_keep_their_own_walks(spark):
     rows = [point(i, 10 * i, source_file=f) for f in ("a.gpx", "b.gpx", "c.gpx", "d.gpx") for i in range(5)]
     owners = spark.createDataFrame([("a.gpx", 1), ("b.gpx", 2), ("c.gpx", 2)], "source_file string, person_id long")
-    found = tracks.build_tracks_by_person(points(spark, rows), owners).collect()
+    found = people.build_tracks_by_person(points(spark, rows), owners).collect()
     assert sorted((r.person_id or 0, r.points) for r in found) == [(0, 5), (1, 5), (2, 5)]
     assert tracks.build_tracks(points(spark, rows)).count() == 1
 
 
+def test_cleaning_and_trips_of_one_person_ignore_the_others(spark):
+    rows = [point(i, 10 * i, lat=40.0 + i / 1000, source_file=f) for f in ("a.gpx", "b.gpx", "c.gpx") for i in range(5)]
+    owners = spark.createDataFrame([("a.gpx", 1), ("b.gpx", 2)], "source_file string, person_id long")
+    clean = people.clean_points_by_person(points(spark, rows), owners)
+    trips = people.timeline_tracks_by_person(points(spark, rows), owners)
+    for found in (clean, trips):
+        assert sorted((r.person_id or 0, r["count"]) for r in found.groupBy("person_id").count().collect()) == [(0, 5), (1, 5), (2, 5)]
+    one = spark.createDataFrame([(f, 7) for f in ("a.gpx", "b.gpx", "c.gpx")], "source_file string, person_id long")
+    alone = people.clean_points_by_person(points(spark, rows), one).drop("person_id")
+    assert sorted(map(str, alone.collect())) == sorted(map(str, cleaning.clean_points(points(spark, rows)).collect()))
+    alone = people.timeline_tracks_by_person(points(spark, rows), one).drop("person_id")
+    assert sorted(map(str, alone.collect())) == sorted(map(str, timeline_jobs.timeline_tracks(points(spark, rows), "coarse").collect()))
+
+
 def test_slope_goes_on_at_both_ends(spark):
     def track(name, eles):
         return [point(i, i, lat=40.0 + i, ele=e, source_file=name) for i, e in enumerate(eles)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
 import os
 import tempfile
@@ -10,7 +11,7 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from trackcraft.plans.ingest import ingest_points, run_ingest
+from trackcraft.plans.ingest import ingest_points, ingest_recordings
 from trackcraft.sources.files import discover_files
 from trackcraft.sources.gpx import gpx_points, malformed_gpx
 
@@ -83,11 +84,12 @@ def test_ingest_writes_geoparquet(spark):
         "source_file string, point_id bigint, timestamp timestamp, position_lat int, position_long int, enhanced_altitude double, altitude double",
     )
     out = tempfile.mkdtemp(prefix="ingest-")
-    result = run_ingest(_files(spark), fit, out)
-    assert result.quarantined == 2
+    assert ingest_recordings(_files(spark), fit, out).count() == 6
+    aside = spark.read.parquet(os.path.join(out, "quarantine")).collect()
+    assert {r.path for r in aside} == {"file:/r/b/cut.gpx", "file:/r/b/empty.gpx"} and all(r.reason for r in aside)
     table = pq.read_table(os.path.join(out, "points"))
     assert table.num_rows == 6
-    meta = json.loads(pq.read_schema([f for f, _ in result.files][0]).metadata[b"geo"])
+    meta = json.loads(pq.read_schema(glob.glob(os.path.join(out, "points", "*.parquet"))[0]).metadata[b"geo"])
     assert meta["primary_column"] == "geometry" and meta["columns"]["geometry"]["crs"]["id"]["code"] == 4326
     fit_row = [r for r in table.to_pylist() if r["source"] == "FIT"][0]
     assert (fit_row["lat"], fit_row["lon"], fit_row["ele"]) == (90.0, -180.0, 500.0)

@@ -14,7 +14,7 @@ from trackcraft.functions.numeric import nan_to_null
 from trackcraft.operators import containment, dedup, digests, elevation, identity, kinematics, quality, segments, summary, timeline
 from trackcraft.operators.elevation import is_valid_ele
 from trackcraft.operators.sequence import ScanSpec, scan
-from trackcraft.plans import activity, analysis, cleaning, elevation_jobs, timeline_jobs, tracks
+from trackcraft.plans import activity, analysis, cleaning, elevation_jobs, people, timeline_jobs, tracks
 from trackcraft.schema import POINT_COLUMNS, TIMELINE_ORDER, TRACK_ORDER
 from trackcraft.session import new_folder, prepare_session
 from trackcraft.sources import points as src
@@ -45,6 +45,10 @@ def _gpx_files(spark: SparkSession, folder: str) -> DataFrame:
     return src.read_table(spark, folder, "gpx_files")
 
 
+def _owners(spark: SparkSession, folder: str) -> DataFrame:
+    return src.read_table(spark, folder, "file_owners")
+
+
 # ------------------------------------------------------------------ ids and bounds
 
 
@@ -308,7 +312,7 @@ def timeline_interp_all_bad(spark: SparkSession, folder: str) -> DataFrame:
 
 def track_interp_midpoint_after_grid(spark: SparkSession, folder: str) -> DataFrame:
     rows = _timed_md5(spark, folder)
-    filled = elevation.impute_grid(rows, scale=2)
+    filled = elevation.impute_grid(rows, scale=3)
     out = elevation.interpolate(filled, ["track_uid"], TRACK_ORDER, target=~is_valid_ele(), valid=is_valid_ele(),
                                 method="midpoint", scale=3, leading="nearest", trailing="nearest", edge_round=False)
     return out.select("track_uid", "point_id", "time", "lat", "lon", "ele")
@@ -326,8 +330,9 @@ def repair_elevation(spark: SparkSession, folder: str) -> DataFrame:
     return elevation_jobs.repair_elevation(_points(spark, folder))
 
 
-def repair_negative_elevation(spark: SparkSession, folder: str) -> DataFrame:
-    return elevation_jobs.repair_negative_elevation(_points(spark, folder))
+def repair_negative_elevation(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Repaired points, written with their data tests to the new folder ``out`` (default: one for this session)."""
+    return elevation_jobs.publish_negative_repair(_points(spark, folder), out or new_folder(spark))
 
 
 # ------------------------------------------------------------------ cleaning and tracks
@@ -349,16 +354,30 @@ def clean_and_repair_tracks(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_and_repair(_points(spark, folder))
 
 
-def build_tracks(spark: SparkSession, folder: str) -> DataFrame:
-    return tracks.build_tracks(_points(spark, folder))
+def _published_tracks(found: DataFrame, out: str | None) -> DataFrame:
+    out = out or new_folder(found.sparkSession)
+    tracks.tracks_with_geometry(found).write.parquet(out)
+    return found.sparkSession.read.parquet(out).select(*found.columns)
+
+
+def build_tracks(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The track table, written with its geometry to the new folder ``out`` (default: one for this session)."""
+    return _published_tracks(tracks.build_tracks(_points(spark, folder)), out)
 
 
 def build_tracks_by_person(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Every person's track table, written with its geometry to the new folder ``out`` (default: one for this session)."""
-    found = tracks.build_tracks_by_person(_points(spark, folder), src.read_table(spark, folder, "file_owners"))
-    out = out or new_folder(spark)
-    tracks.tracks_with_geometry(found).write.parquet(out)
-    return spark.read.parquet(out).select(*found.columns)
+    return _published_tracks(people.build_tracks_by_person(_points(spark, folder), _owners(spark, folder)), out)
+
+
+def clean_points_by_person(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned points of several people, each compared with their own recordings only."""
+    return people.clean_points_by_person(_points(spark, folder), _owners(spark, folder))
+
+
+def timeline_tracks_by_person(spark: SparkSession, folder: str) -> DataFrame:
+    """Everybody's coarse trips, from their own timeline."""
+    return people.timeline_tracks_by_person(_points(spark, folder), _owners(spark, folder))
 
 
 def extrapolate_elevation_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -374,7 +393,7 @@ def visit_heatmap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compare_route_repeats(spark: SparkSession, folder: str, min_similarity: float = 0.5) -> DataFrame:
-    return activity.route_repeats(build_tracks(spark, folder), min_similarity)
+    return activity.route_repeats(tracks.build_tracks(_points(spark, folder)), min_similarity)
 
 
 # ------------------------------------------------------------------ timeline
@@ -413,18 +432,25 @@ def dedup_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     return _dedup_ts(spark, folder)
 
 
-def timeline_tracks_fine(spark: SparkSession, folder: str) -> DataFrame:
-    return timeline_jobs.timeline_tracks(_points(spark, folder), "fine")
+def timeline_tracks_fine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Fine trips, written in time order to the new folder ``out`` (default: one for this session)."""
+    out = out or new_folder(spark)
+    timeline_jobs.write_timeline(timeline_jobs.timeline_tracks(_points(spark, folder), "fine"), out)
+    return spark.read.parquet(out)
 
 
 def timeline_tracks_coarse(spark: SparkSession, folder: str) -> DataFrame:
     return timeline_jobs.timeline_tracks(_points(spark, folder), "coarse")
 
 
-def export_timeline_unicsv(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
-    from trackcraft.sources.sinks import unicsv_rows
+def export_timeline_unicsv(spark: SparkSession, folder: str, year: int | None = None, out: str | None = None) -> DataFrame:
+    """Coarse trips as one converter CSV in the new folder ``out`` (default: one for this session), and its rows."""
+    from trackcraft.sources.sinks import unicsv_rows, write_unicsv
 
-    return unicsv_rows(timeline_jobs.timeline_tracks(_points(spark, folder), "coarse"), year).drop("_t")
+    rows = unicsv_rows(timeline_jobs.timeline_tracks(_points(spark, folder), "coarse"), year)
+    out = out or new_folder(spark)
+    write_unicsv(rows, out)
+    return spark.read.schema(rows.drop("_t").schema).option("header", True).csv(out)
 
 
 def export_day_gpx(spark: SparkSession, folder: str) -> DataFrame:
@@ -449,10 +475,15 @@ def time_slice(spark: SparkSession, folder: str, start=analysis.DEFAULT_START, e
     return src.time_slice(_points(spark, folder), start, end, closed).select(*POINT_COLUMNS)
 
 
-def points_with_geometry(spark: SparkSession, folder: str) -> DataFrame:
+def points_with_geometry(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Points with a WKB geometry, written as GeoParquet to the new folder ``out`` (default: one for this session)."""
     from trackcraft.functions.geometry import wkb_point
+    from trackcraft.sources.sinks import write_geoparquet
 
-    return _points(spark, folder).select(*POINT_COLUMNS, wkb_point().alias("geometry"))
+    rows = _points(spark, folder).select(*POINT_COLUMNS, wkb_point().alias("geometry"))
+    out = out or new_folder(spark)
+    write_geoparquet(rows, out)
+    return spark.read.schema(rows.schema).parquet(out)
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -493,12 +524,12 @@ def describe_column(spark: SparkSession, folder: str, start=analysis.DEFAULT_STA
     return quality.describe_column(slope_analysis(spark, folder, start, end), column)
 
 
-
-def ingest_recordings(spark: SparkSession, folder: str) -> DataFrame:
-    from trackcraft.plans.ingest import ingest_points
+def ingest_recordings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Points of all GPX files and FIT records, written with the list of damaged files to the new folder ``out`` (default: one for this session)."""
+    from trackcraft.plans.ingest import ingest_recordings as ingest
 
     prepare_session(spark)
-    return ingest_points(src.read_table(spark, folder, "gpx_files"), src.read_table(spark, folder, "fit_records"))
+    return ingest(src.read_table(spark, folder, "gpx_files"), src.read_table(spark, folder, "fit_records"), out or new_folder(spark))
 
 
 def ingest_recording_folder(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
