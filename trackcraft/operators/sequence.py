@@ -20,8 +20,9 @@ The work then has three parts:
    it is joined back on ``(keys, bucket)``.
 
 The point rows are shuffled once, by ``(keys, bucket)``; the join and the
-in-bucket windows reuse that partitioning.  A bucket holds what a device can
-record in one bucket width, whatever the size of the table.
+in-bucket windows reuse that partitioning.  In a large table, buckets that hold
+more than ``BUCKET_ROWS`` rows, as a busy day of the whole timeline does, are
+first cut into ranges of time with about that many rows each.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
+
+from trackcraft.session import cut_lineage, estimated_bytes
 
 DAY_SECONDS = 86_400
 #: Buckets of rows without a time start here, after every timed bucket; they
@@ -40,6 +44,11 @@ UNTIMED_BUCKET_ROWS = 1 << 20
 
 BUCKET = "_seq_bucket"
 
+#: Rows of a full bucket, and estimated bytes of a table too small for any bucket to matter.
+BUCKET_ROWS, SMALL_BYTES = 1_000_000, 256 << 20
+#: Microseconds of the slots between which a full bucket can be cut.
+SLOT = 10_000_000
+
 
 def time_bucket(time: Column, width_s: int = DAY_SECONDS, untimed_by: Column | None = None) -> Column:
     """Bucket index monotone in ``time``; untimed rows go last, cut by ``untimed_by``."""
@@ -51,6 +60,28 @@ def time_bucket(time: Column, width_s: int = DAY_SECONDS, untimed_by: Column | N
     return F.when(time.isNotNull(), timed).otherwise(untimed)
 
 
+def even_buckets(df: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Cut the buckets of ``df`` that hold too many rows into ranges of ``time`` with ``BUCKET_ROWS`` rows each.
+
+    The ranges come from the row counts of short slots of time.  Rows of one
+    slot stay together, so equal times still share a bucket, and buckets keep
+    their order.  Only the keys and the time are read for it, and only full
+    buckets are counted by slot.
+    """
+    part = [*keys, BUCKET]
+    full = cut_lineage(df.groupBy(*part).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > BUCKET_ROWS).select(*part))
+    if full.isEmpty():
+        return df
+    micros = F.unix_micros(time) if df.schema[time].dataType == TimestampType() else F.col(time)
+    slotted = df.withColumn("_seq_slot", F.floor(micros / F.lit(SLOT)))
+    counts = slotted.select(*part, "_seq_slot").join(full, part, "left_semi").groupBy(*part, "_seq_slot").count()
+    before = F.sum("count").over(Window.partitionBy(*part).orderBy("_seq_slot")) - F.col("count")
+    cuts = cut_lineage(counts.select(*part, "_seq_slot", F.floor(before / F.lit(BUCKET_ROWS)).alias("_seq_cut")))
+    found = slotted.join(cuts, [*part, "_seq_slot"], "left")
+    cut = F.struct(F.col(BUCKET).alias("bucket"), F.coalesce("_seq_cut", F.lit(0)).alias("cut"))
+    return found.withColumn(BUCKET, cut).drop("_seq_slot", "_seq_cut")
+
+
 @dataclass
 class ScanSpec:
     """What a scan adds.  Column names are those of the output.
@@ -97,7 +128,8 @@ def scan(
     ``keys`` must be non-null columns (coalesce nullable group columns first).
     ``order`` names the sort columns (ascending, nulls last; names listed in
     ``descending`` must be numeric and sort descending, nulls last).
-    ``bucket`` must be non-decreasing along that order within each key.
+    The first one is a time, as a timestamp or in microseconds, and ``bucket``
+    must be non-decreasing along that order within each key.
 
     With ``keep_bucket`` the output keeps the bucket column and its
     partitioning; a following scan over the same sequence passes
@@ -122,7 +154,10 @@ def scan(
         return F.struct(*fields)
 
     reuse = bucket is None
-    keyed = (df if reuse else df.withColumn(BUCKET, bucket)).withColumn("_seq_ord", order_key())
+    keyed = df if reuse else df.withColumn(BUCKET, bucket)
+    if not reuse and estimated_bytes(df) > SMALL_BYTES:
+        keyed = even_buckets(keyed, keys, order[0])
+    keyed = keyed.withColumn("_seq_ord", order_key())
 
     aggs: list[Column] = [F.count(F.lit(1)).alias("_s_cnt")]
     if spec.lag and spec.first_of_ties:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trackcraft.functions.timefmt import DIGEST_TIME_FORMAT
 from trackcraft.operators.digests import ordered_md5, time_text
 from trackcraft.operators.kinematics import with_track_deltas
+from trackcraft.operators.ranks import with_percentiles
 
 
 def track_bounds(df: DataFrame, key: str = "track_uid") -> DataFrame:
@@ -57,21 +58,25 @@ def track_summary(df: DataFrame, key: str = "track_uid") -> DataFrame:
 def sampling_stats(kept: DataFrame, key: str = "track_uid") -> DataFrame:
     """Statistics of ``time_delta`` and ``distance_m`` over rows with a positive delta.
 
-    Percentiles are exact and interpolating (``percentile``), not approximate.
+    Percentiles are exact and interpolating, not approximate.
     The sample deviation of a single value is 0.
     """
     pos = kept.filter(F.col("time_delta") > 0)
-    return pos.groupBy(key).agg(
+    others = [
         F.count(F.lit(1)).alias("total_points"),
         F.avg("time_delta").alias("time_mean_sec"),
-        F.percentile("time_delta", 0.5).alias("time_median_sec"),
         F.max("time_delta").alias("time_max_sec"),
         F.coalesce(F.stddev_samp("time_delta"), F.lit(0.0)).alias("time_std_sec"),
-        F.percentile("time_delta", 0.95).alias("time_p95_sec"),
         F.avg("distance_m").alias("dist_mean_m"),
-        F.percentile("distance_m", 0.5).alias("dist_median_m"),
         F.max("distance_m").alias("dist_max_m"),
-        F.percentile("distance_m", 0.95).alias("dist_p95_m"),
+    ]
+    wanted = {
+        "time_median_sec": ("time_delta", 0.5), "time_p95_sec": ("time_delta", 0.95),
+        "dist_median_m": ("distance_m", 0.5), "dist_p95_m": ("distance_m", 0.95),
+    }
+    return with_percentiles(pos, [key], others, wanted).select(
+        key, "total_points", "time_mean_sec", "time_median_sec", "time_max_sec", "time_std_sec", "time_p95_sec",
+        "dist_mean_m", "dist_median_m", "dist_max_m", "dist_p95_m",
     )
 
 

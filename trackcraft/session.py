@@ -52,6 +52,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's own estimate of the size of ``df``, without running it."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def new_folder(spark: SparkSession) -> str:
     """The path of a folder, not yet made, for one intermediate table or file set in the shared checkpoint folder.
 
