@@ -9,9 +9,10 @@ tracks with identical start and end:
 * ``drop``: identical bounds contain each other, so all of them go.
 
 :func:`subtrack_pairs` lists (child, parent) pairs with an equi-join on time
-buckets: each parent is exploded over the buckets its interval spans and each
-child joins on the bucket of its start, then the interval test runs on the
-matches.  Catalyst would plan the plain theta join as a nested loop.
+ranges that halve from level to level: a parent is stored under the few largest
+ranges that its interval fills, a child looks in every range that holds its
+start, and the interval test runs on the matches.  Catalyst would plan the
+plain theta join as a nested loop.
 
 :func:`drop_subtracks` needs no pairs: over distinct bounds sorted by start
 ascending and end descending, a track is strictly contained exactly when the
@@ -33,7 +34,28 @@ TIES = ("keep", "uid", "drop")
 
 
 def _bucket_of(t, bucket_s: int):
-    return F.floor(F.unix_micros(t) / F.lit(bucket_s * 1e6)).cast("bigint")
+    return F.floor(F.unix_micros(t) / F.lit(bucket_s * 1e6)).cast("bigint") + F.lit(1 << (LEVELS - 1))
+
+
+#: Levels of ranges: the widest spans 2^LEVELS buckets, and times are counted from half of that before 1970.
+LEVELS = 24
+
+
+def _filled_ranges(first, last):
+    """The largest ranges, as (level, number), that together hold the buckets ``first`` to ``last``: two of each level at most."""
+    found = []
+    for level in range(LEVELS + 1):
+        width = F.lit(1 << level)
+        low, high = F.ceil(first / width), F.floor((last + 1) / width)
+        here = low < high
+        found.append(F.when(here & (low % 2 == 1), F.struct(F.lit(level).alias("level"), low.alias("number"))))
+        found.append(F.when(here & (high % 2 == 1), F.struct(F.lit(level).alias("level"), (high - 1).alias("number"))))
+    return F.array_compact(F.array(*found))
+
+
+def _ranges_around(bucket):
+    """The range of every level that holds ``bucket``."""
+    return F.transform(F.sequence(F.lit(0), F.lit(LEVELS)), lambda level: F.struct(level.alias("level"), F.floor(bucket / F.pow(F.lit(2.0), level)).alias("number")))
 
 
 def subtrack_pairs(
@@ -57,7 +79,7 @@ def subtrack_pairs(
         F.col("start_time").alias("p_start"),
         F.col("end_time").alias("p_end"),
         F.col("points").alias("p_points"),
-        F.explode(F.sequence(_bucket_of(F.col("start_time"), bucket_s), _bucket_of(F.col("end_time"), bucket_s))).alias("_b"),
+        F.explode(_filled_ranges(_bucket_of(F.col("start_time"), bucket_s), _bucket_of(F.col("end_time"), bucket_s))).alias("_b"),
     )
     children = bounds.select(
         *ent,
@@ -65,7 +87,7 @@ def subtrack_pairs(
         F.col("start_time").alias("c_start"),
         F.col("end_time").alias("c_end"),
         F.col("points").alias("c_points"),
-        _bucket_of(F.col("start_time"), bucket_s).alias("_b"),
+        F.explode(_ranges_around(_bucket_of(F.col("start_time"), bucket_s))).alias("_b"),
     )
     m = children.join(parents, [*ent, "_b"], "inner").filter(
         (F.col("subtrack_uid") != F.col("parent_track_uid"))
