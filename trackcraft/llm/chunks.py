@@ -12,7 +12,7 @@ from trackcraft._shipping import ship_by_value
 from trackcraft.llm.words import text_bytes
 
 #: Text bytes for which one table of distinct chunks is made.
-TABLE_BYTES = 24_000_000
+TABLE_BYTES = 6_000_000
 
 
 def gathered(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = TABLE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -42,12 +42,14 @@ def remembered(encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> C
 
     def look_up(chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         nonlocal known, ids, first, count
-        new = chunks.filter(pc.is_null(pc.index_in(chunks, known))) if len(known) else chunks
-        if len(new):
+        at = pc.index_in(chunks, known).fill_null(-1).to_numpy().astype(np.int64)
+        missing = np.flatnonzero(at < 0)
+        if len(missing):
+            new = chunks.take(pa.array(missing))
             new_ids, new_count = encode(new)
+            at[missing] = len(known) + np.arange(len(missing))
             first = np.append(first, len(ids) + np.cumsum(new_count) - new_count)
             known, ids, count = pa.concat_arrays([known, new]), np.append(ids, new_ids), np.append(count, new_count)
-        at = pc.index_in(chunks, known).to_numpy(zero_copy_only=False)
         return ragged(ids, first[at], count[at]), count[at]
 
     return look_up

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackcraft._shipping import ship_by_value
-from trackcraft.llm.chunks import gathered, ids_by_chunk, ragged
+from trackcraft.llm.chunks import gathered, ids_by_chunk, ragged, remembered
 from trackcraft.llm.words import lean, steps, text_bytes
 
 MARK = "▁"
@@ -65,11 +65,12 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
             count = np.fromiter(map(len, found), np.int64, len(found))
             return np.fromiter(itertools.chain.from_iterable(found), np.int64, int(count.sum())), count
 
+        ids_of = remembered(chunk_ids) if split else chunk_ids  # whole texts are not worth keeping
         for batch in gathered(batches):
             texts = batch.column("text").fill_null("")
             if split:
                 texts = pc.binary_join_element_wise("", texts, " ")
-            ids, at = ids_by_chunk(texts, cuts, chunk_ids)
+            ids, at = ids_by_chunk(texts, cuts, ids_of)
             ids = np.insert(ids, np.repeat(at, 2)[1:-1], np.tile([library.bos_id(), library.eos_id()], len(batch))).astype("<u4")
             at = (4 * (at + 2 * np.arange(len(at)))).astype(np.int32)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(at), pa.py_buffer(ids)])], ["doc_id", "ids"])
