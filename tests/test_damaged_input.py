@@ -50,3 +50,11 @@ def test_repeated_rows_across_days_keep_their_positions(spark):
     df = spark.createDataFrame(rows, "track string, point_id long, time timestamp, ele double")
     found = with_valid_neighbours(df, ["track"], ["time", "point_id"], F.col("ele").isNotNull(), position=True).where("point_id = 2").first()
     assert (found.prev_i, found.next_i) == (1, 3)
+
+
+@pytest.mark.parametrize("name, codec", [("Windows-1252", "cp1252"), ("ISO-8859-15", "iso8859-15"), ("ISO-8859-2", "iso8859-2"), ("latin1", "latin-1")])
+def test_one_byte_encodings(spark, name, codec):
+    title = bytes(range(0x80, 0x100)).decode(codec, "ignore").replace("\x85", "")
+    text = f"<?xml version='1.0' encoding='{name}'?>" + POINT % (f"a{title}b", "5", "2020-01-01T10:00:00Z")
+    files = spark.createDataFrame([("file:/r/a.gpx", None, 1, bytearray(text.encode(codec)))], "path string, modification_time timestamp, length long, content binary")
+    assert [r.track_name for r in gpx_points(files).collect()] == [f"a{title}b"]
