@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,6 +60,28 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+#: The intermediate folders made inside the current :func:`temporary_tables` block of this thread.
+_made: ContextVar[list[str] | None] = ContextVar("_made", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made inside the block when it ends.
+
+    For applications that never end, such as streams.  Results that read those
+    tables must be written before the block ends.
+    """
+    made: list[str] = []
+    outer = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(outer)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def new_folder(spark: SparkSession) -> str:
     """The path of a folder, not yet made, for one intermediate table or file set in the shared checkpoint folder.
 
@@ -68,7 +93,11 @@ def new_folder(spark: SparkSession) -> str:
     store = path.getFileSystem(spark._jsc.hadoopConfiguration())
     store.mkdirs(path)
     store.deleteOnExit(path)
-    return f"{own}/{uuid.uuid4().hex}"
+    folder = f"{own}/{uuid.uuid4().hex}"
+    made = _made.get()
+    if made is not None:
+        made.append(folder)
+    return folder
 
 
 def cut_lineage(df: DataFrame, codec: str = "snappy") -> DataFrame:

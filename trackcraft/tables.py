@@ -22,6 +22,7 @@ from trackcraft.sources.files import discover_files
 from trackcraft.sources.fit import decode_fit_files as decode_fit
 from trackcraft.sources.fit import fit_records_to_points as fit_to_points
 from trackcraft.sources.gpx import gpx_points, malformed_gpx
+from trackcraft.streaming.live_trips import current_trips, follow_trips, stream_points
 
 SUMMARY_COLUMNS = ["track_uid", "points", "start_time", "end_time", "duration_m", "distance_m", "speed_kmh", "summary_digest", "content_digest"]
 TRACK_POINT_COLUMNS = ["track_uid"] + POINT_COLUMNS
@@ -380,6 +381,18 @@ def timeline_tracks_by_person(spark: SparkSession, folder: str) -> DataFrame:
     return people.timeline_tracks_by_person(_points(spark, folder), _owners(spark, folder))
 
 
+def trips_from_live_feed(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Everybody's trips, kept up to date in ``out`` while the point table is read as a stream.
+
+    Running it again with the same ``out`` takes only the files that came since
+    (default: a new folder for this session).
+    """
+    prepare_session(spark)
+    out = out or new_folder(spark)
+    follow_trips(stream_points(spark, src.table_path(folder, "gps_points")), _owners(spark, folder), out).awaitTermination()
+    return current_trips(spark, out)
+
+
 def extrapolate_elevation_edges(spark: SparkSession, folder: str) -> DataFrame:
     return elevation_jobs.extrapolate_edges(_points(spark, folder)).select("point_id", "source_file", "time", "lat", "lon", "ele")
 
