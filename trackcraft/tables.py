@@ -14,7 +14,7 @@ from trackcraft.functions.numeric import nan_to_null
 from trackcraft.operators import containment, dedup, digests, elevation, identity, kinematics, quality, segments, summary, timeline
 from trackcraft.operators.elevation import is_valid_ele
 from trackcraft.operators.sequence import ScanSpec, scan
-from trackcraft.plans import activity, analysis, cleaning, elevation_jobs, people, timeline_jobs, tracks
+from trackcraft.plans import activity, analysis, audit, cleaning, elevation_jobs, people, timeline_jobs, tracks
 from trackcraft.schema import POINT_COLUMNS, TIMELINE_ORDER, TRACK_ORDER
 from trackcraft.session import new_folder, prepare_session
 from trackcraft.sources import points as src
@@ -344,7 +344,12 @@ def clean_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.stage_counts(_points(spark, folder))
+    return audit.stage_counts(_points(spark, folder))
+
+
+def explain_removed_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether cleaning kept each recording, and if not, why."""
+    return audit.explain_removed_tracks(_points(spark, folder))
 
 
 def track_summary_with_stats(spark: SparkSession, folder: str) -> DataFrame:
