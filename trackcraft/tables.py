@@ -14,7 +14,7 @@ from trackcraft.functions.numeric import nan_to_null
 from trackcraft.operators import containment, dedup, digests, elevation, identity, kinematics, quality, segments, summary, timeline
 from trackcraft.operators.elevation import is_valid_ele
 from trackcraft.operators.sequence import ScanSpec, scan
-from trackcraft.plans import activity, analysis, audit, cleaning, elevation_jobs, people, timeline_jobs, tracks
+from trackcraft.plans import activity, analysis, audit, cleaning, elevation_jobs, people, sharing, timeline_jobs, tracks
 from trackcraft.schema import POINT_COLUMNS, TIMELINE_ORDER, TRACK_ORDER
 from trackcraft.session import new_folder, prepare_session
 from trackcraft.sources import points as src
@@ -504,6 +504,17 @@ def points_with_geometry(spark: SparkSession, folder: str, out: str | None = Non
     return spark.read.schema(rows.schema).parquet(out)
 
 
+def publish_shareable_points(spark: SparkSession, folder: str, radius_m: float = 200.0, out: str | None = None) -> DataFrame:
+    """Cleaned points away from where their owners' tracks begin and end, as GeoParquet in the new folder ``out`` (default: one for this session)."""
+    from trackcraft.functions.geometry import wkb_point
+    from trackcraft.sources.sinks import write_geoparquet
+
+    rows = sharing.shareable_points(_points(spark, folder), _owners(spark, folder), radius_m).withColumn("geometry", wkb_point())
+    out = out or new_folder(spark)
+    write_geoparquet(rows, out)
+    return spark.read.schema(rows.schema).parquet(out).drop("geometry")
+
+
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.column_profile(_points(spark, folder).select(*POINT_COLUMNS))
 
