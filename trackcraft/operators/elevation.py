@@ -149,11 +149,10 @@ def nearest_means(targets: DataFrame, donors: DataFrame, max_degrees: float = 0.
     m = t.join(d, ["ci", "cj"], "inner")
     dlat, dlon = F.col("d_lat") - F.col("lat"), F.col("d_lon") - F.col("lon")
     m = m.withColumn("_d", F.sqrt(dlat * dlat + dlon * dlon)).filter(F.col("_d") <= F.lit(max_degrees))
-    best = m.groupBy("lat", "lon").agg(F.min("_d").alias("_best"))
-    return (
-        m.join(best, ["lat", "lon"]).filter(F.col("_d") == F.col("_best"))
-        .groupBy("lat", "lon").agg((F.sum("_sum") / F.sum("_cnt")).alias("_mean"))
-    )
+    # Donors at one distance are summed first, so the smallest distance brings its sums along.
+    ring = m.groupBy("lat", "lon", "_d").agg(F.sum("_sum").alias("_sum"), F.sum("_cnt").alias("_cnt"))
+    best = ring.groupBy("lat", "lon").agg(F.min(F.struct("_d", "_sum", "_cnt")).alias("_best"))
+    return best.select("lat", "lon", (F.col("_best._sum") / F.col("_best._cnt")).alias("_mean"))
 
 
 def impute_nearest(df: DataFrame, max_degrees: float = 0.00005, scale: int = 2, donors: DataFrame | None = None) -> DataFrame:
