@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from trackcraft.llm import nearest
 from trackcraft.llm.nearest import nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, rank string"
@@ -60,3 +61,18 @@ def test_few_rows_and_none(spark):
     assert found(nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 20 == 0)) == {0: [(1, 0.5)]}
     assert nearest_neighbours(spark.createDataFrame(rows[1:], SCHEMA), F.col("vec_id") % 20 == 0).count() == 0
     assert nearest_neighbours(spark.createDataFrame([], SCHEMA), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_few_even_pieces_however_many_buckets(spark, monkeypatch):
+    # Evenly spread made-up vectors fall into many small buckets; each vector is stored once and meets a query in few pieces.
+    sent, deal = [], nearest._dealt
+    monkeypatch.setattr(nearest, "_dealt", lambda *a: sent.append(a) or deal(*a))
+    x = np.random.default_rng(9).normal(size=(20_000, 16))
+    rows = spark.createDataFrame([(i, v.tolist(), "a") for i, v in enumerate(x)], SCHEMA).repartition(4)
+    assert nearest_neighbours(rows, F.col("vec_id") % 400 == 0).count() == 50 * 20
+    size = sent[0][4]
+    nodes = rows.select(F.col("vec_id").alias("node"), F.array("vec_id").alias("ids"), (F.col("vec_id") % 400 == 0).alias("asks"), F.col("embedding").alias("vector"))
+    dealt = nodes.mapInArrow(deal(*sent[0]), "piece long, held boolean, node long, ids array<long>, vector array<float>")
+    pieces = dealt.groupBy("piece").agg(F.count_if("held").alias("held"), F.count_if(~F.col("held")).alias("asked")).collect()
+    assert sum(r.held for r in pieces) == len(x) and len(pieces) <= -(-len(x) // size)
+    assert max(r.held for r in pieces) < 1.3 * size and max(r.asked for r in pieces) <= 50

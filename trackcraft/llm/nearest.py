@@ -1,19 +1,20 @@
 """Approximate nearest neighbours by inner product, with multiprobe p-stable hashing.
 
 One more coordinate gives all vectors the same length, so that the largest
-inner product is the smallest distance.  Each of a few tables cuts the space by
-random projections into buckets.  A query visits the buckets of every table in
-the order of their estimated success, as far as sampled queries had to go for
-their neighbours among all rows.  Candidates are
-compared exactly in their bucket, and the tables' best are merged.
-
-A bucket's vectors are cut into pieces of even size, so no task holds more than
-one piece, and the queries stream past it.
+inner product is the smallest distance.  Random projections cut the space into
+buckets.  A query visits them in the order of their estimated success, as far as
+sampled queries had to go for their neighbours among all rows.
+
+The buckets, neighbours next to each other, are laid end to end and cut into
+pieces of even size, so no task holds more than one piece, and the queries
+stream past it.  Every vector is in one piece, so a query's lists from the
+pieces that it visits have nothing in common and are merged by sorting.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -25,34 +26,32 @@ from trackcraft._shipping import ship_by_value
 from trackcraft.llm.tables import sized
 from trackcraft.session import cut_lineage
 
-#: Hash tables, and the vectors of a piece for each unit of the root of their number.
-TABLES, PIECE = 2, 6
+#: Vectors of a piece for each unit of the root of their number, and the most that one holds.
+PIECE, PIECE_MOST = 20, 32_768
 #: Sampled vectors that set the width of the hash functions, and sampled queries that set how far a search goes.
 SAMPLE, AUDITED = 4096, 200
 #: Share of the sampled queries' neighbours whose buckets a search must reach.
 REACHED = 0.97
-#: Queries compared with a piece, or dealt, in one step.
-STEP = 1024
+#: Queries compared with a piece, or dealt, in one step, and the numbers that a step of dealing may hold for each array.
+STEP, CELLS = 512, 1 << 22
 
 NEAR = "array<struct<away:double,vec_id:long>>"
 
 
 class _Hashes(NamedTuple):
-    """Projections (a column each), offsets and width of the functions of all tables, and the length that vectors are brought to."""
+    """Projections (a column each), offsets and width of the functions, and the length that vectors are brought to."""
 
     lines: np.ndarray
     shift: np.ndarray
     width: float
     length: float
-    tables: int
 
     def places(self, x: np.ndarray, asks: bool = False) -> np.ndarray:
-        """Where vectors lie along each function, table by table; a unit is one bucket."""
+        """Where vectors lie along each function; a unit is one bucket."""
         norm = np.linalg.norm(x, axis=1)
         x = x / (norm[:, None] if asks else self.length)
         rest = np.zeros(len(x)) if asks else np.sqrt(np.maximum(0, 1 - (norm / self.length) ** 2))
-        found = (x @ self.lines[:-1] + rest[:, None] * self.lines[-1]) / self.width + self.shift
-        return found.reshape(len(x), self.tables, -1).transpose(1, 0, 2)
+        return (x @ self.lines[:-1] + rest[:, None] * self.lines[-1]) / self.width + self.shift
 
 
 def _vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -61,12 +60,11 @@ def _vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _hashes(sample: np.ndarray, length: float, buckets: float) -> _Hashes:
-    """Functions that cut the ``sample`` into about ``buckets`` buckets in each table."""
+    """Functions that cut the ``sample`` into about ``buckets`` buckets of usual size."""
     draw = np.random.default_rng(7)
     each = max(1, round(np.log2(max(2.0, buckets)) / 1.2))
-    lines, shift = draw.normal(size=(sample.shape[1] + 1, TABLES * each)), draw.random(TABLES * each)
-    found = _Hashes(lines, shift, 1.0, length, TABLES)
-    return found._replace(width=2 * float(np.median(found.places(sample).std(axis=1))) or 1.0)
+    found = _Hashes(draw.normal(size=(sample.shape[1] + 1, each)), draw.random(each), 1.0, length)
+    return found._replace(width=2 * float(np.median(found.places(sample).std(axis=0))) or 1.0)
 
 
 def _ahead(places: np.ndarray, buckets: np.ndarray, held: np.ndarray, spread: float, most: int) -> np.ndarray:
@@ -91,13 +89,17 @@ def _ahead(places: np.ndarray, buckets: np.ndarray, held: np.ndarray, spread: fl
 
 def _best(asked: np.ndarray, x: np.ndarray, ids: np.ndarray, first: np.ndarray, most: int) -> pa.Array:
     """For each of ``asked`` the ``most`` nearest of ``x``; equal vectors share a row, whose ``ids`` begin at ``first``."""
-    like = asked @ x.T
     if len(x) > most:
-        # Rounding differs with the shape of a product, so near ties stay until the scores are computed one by one.
-        slack = 1e-9 * np.linalg.norm(asked, axis=1) * np.linalg.norm(x, axis=1).max()
-        row, one = np.nonzero(like >= np.partition(like, -most, axis=1)[:, -most, None] - slack[:, None])
+        # In single precision first; what rounding could have put behind stays until the scores are computed one by one.
+        size, longest = np.linalg.norm(asked, axis=1), np.linalg.norm(x, axis=1).max()
+        like = (asked / size[:, None]).astype(np.float32) @ (x / longest).astype(np.float32).T
+        # The best of each of many groups: at least ``most`` values reach the last of the ``most`` best of these.
+        wide = max(1, len(x) // (4 * most))
+        best = np.maximum.reduceat(like, np.arange(0, len(x), wide), axis=1)
+        slack = 1e-6 * (x.shape[1] + 8)
+        row, one = np.divmod(np.flatnonzero(like >= np.partition(best, -most, axis=1)[:, -most, None] - np.float32(slack)), len(x))
     else:
-        row, one = np.nonzero(np.ones_like(like, bool))
+        row, one = (i.ravel() for i in np.indices((len(asked), len(x))))
     away = -(asked[row] * x[one]).sum(axis=1)
     count = np.diff(first)[one]
     at = np.repeat(first[one] - np.cumsum(count) + count, count) + np.arange(count.sum())
@@ -116,20 +118,20 @@ def _held(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _all_rows(asked: np.ndarray, most: int):
-    """The nearest of ``asked``, a bounded sample, among the rows of each batch."""
+    """The nearest of ``asked``, a bounded sample, among the rows of each few batches."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(asked))), _best(asked, *_held(pa.Table.from_batches([batch])), most)], ["node", "near"])
+        while held := list(islice(batches, 16)):
+            rows = pa.Table.from_batches(held)
+            if len(rows):
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(asked))), _best(asked, *_held(rows), most)], ["node", "near"])
 
     return compare
 
 
 def _merged(found: DataFrame, most: int) -> DataFrame:
-    """The ``most`` nearest of each node's lists."""
-    near = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("near")))), 1, most)
-    return found.groupBy("node").agg(near.alias("near"))
+    """The ``most`` nearest of each node's lists, which have nothing in common."""
+    return found.groupBy("node").agg(F.slice(F.sort_array(F.flatten(F.collect_list("near"))), 1, most).alias("near"))
 
 
 def _numbers(places: np.ndarray) -> np.ndarray:
@@ -144,41 +146,42 @@ def _counted(hashes: _Hashes):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                for t, places in enumerate(hashes.places(_vectors(batch.column("vector")).astype(float))):
-                    _, one, held = np.unique(_numbers(places), return_index=True, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(one), t)), pa.array(_numbers(places)[one]), pa.array(list(np.floor(places[one]))), pa.array(held)], ["table", "bucket", "places", "held"])
+                places = np.floor(hashes.places(_vectors(batch.column("vector")).astype(float)))
+                number, one, held = np.unique(_numbers(places), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(number), pa.array(list(places[one])), pa.array(held)], ["bucket", "places", "held"])
 
     return count
 
 
-def _dealt(hashes: _Hashes, buckets: list[tuple[np.ndarray, np.ndarray, np.ndarray]], size: int, spread: float, reach: float, most: int):
-    """Every vector once in each table, and every query once for each piece that it visits.
+def _dealt(hashes: _Hashes, number: np.ndarray, places: np.ndarray, held: np.ndarray, size: int, spread: float, reach: float, most: int):
+    """Every vector once, in its piece, and every query once for each piece that it visits.
 
-    ``buckets`` holds for each table the sorted bucket numbers, their places
-    and how many vectors they hold; a piece has about ``size``.
+    ``number`` holds the sorted bucket numbers, ``places`` and ``held`` where
+    they are and how many vectors they hold; a piece has about ``size``.
     """
-    pieces = [-(-held // size) for _, _, held in buckets]
-    total = np.cumsum([0, *(int(parts.sum()) for parts in pieces)])
+    order = np.lexsort(places.T[::-1])
+    start = np.empty_like(held)
+    start[order] = np.cumsum(held[order]) - held[order]
+    first, last = start // size, (start + held - 1) // size
+    step = max(1, min(STEP, CELLS // len(number)))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, len(whole), STEP):
-                batch = whole.slice(at, STEP)
-                x = _vectors(batch.column("vector")).astype(float)
-                own, asks = hashes.places(x), np.flatnonzero(batch.column("asks").to_numpy(zero_copy_only=False))
-                towards = hashes.places(x[asks], asks=True)
-                for t, (number, places, held) in enumerate(buckets):
-                    parts = pieces[t]
-                    first = total[t] + np.cumsum(parts) - parts
-                    k = np.searchsorted(number, _numbers(own[t]))
-                    piece = first[k] + batch.column("node").to_numpy().view(np.uint64) % parts[k].astype(np.uint64)
-                    yield _rows(batch, piece.astype(np.int64), np.arange(len(batch)), True)
-                    row, seen = np.nonzero(_ahead(towards[t], places, held, spread, most) <= reach)
-                    count = parts[seen]
-                    piece = np.repeat(first[seen] - np.cumsum(count) + count, count) + np.arange(count.sum())
-                    row = asks[np.repeat(row, count)]
-                    for a in range(0, len(row), 16 * STEP):
-                        yield _rows(batch, piece[a : a + 16 * STEP], row[a : a + 16 * STEP], False)
+        for batch in batches:
+            if not len(batch):
+                continue
+            x = _vectors(batch.column("vector")).astype(float)
+            k = np.searchsorted(number, _numbers(hashes.places(x)))
+            mixed = batch.column("node").to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(16)
+            yield _rows(batch, (start[k] + (mixed % held[k].astype(np.uint64)).astype(np.int64)) // size, np.arange(len(batch)), True)
+            asks = np.flatnonzero(batch.column("asks").to_numpy(zero_copy_only=False))
+            for at in range(0, len(asks), step):
+                some = asks[at : at + step]
+                row, seen = np.nonzero(_ahead(hashes.places(x[some], asks=True), places, held, spread, most) <= reach)
+                count = last[seen] - first[seen] + 1
+                piece = np.repeat(first[seen] - np.cumsum(count) + count, count) + np.arange(count.sum())
+                visit = np.unique(np.stack([np.repeat(row, count), piece]), axis=1)
+                for a in range(0, visit.shape[1], 16 * STEP):
+                    yield _rows(batch, visit[1, a : a + 16 * STEP], some[visit[0, a : a + 16 * STEP]], False)
 
     return deal
 
@@ -250,26 +253,23 @@ def nearest_neighbours(vectors: DataFrame, asks: Column, count: int = 20) -> Dat
     asked = _vectors(audited["vector"]).astype(float)
     longest = nodes.agg(F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x)))).first()[0]
 
-    size = PIECE * max(1, int(total**0.5))
+    size = min(PIECE_MOST, PIECE * max(1, int(total**0.5)))
     hashes = _hashes(_vectors(sample["vector"]).astype(float), longest, total / size)
-    found = nodes.mapInArrow(_counted(hashes), "table long, bucket long, places array<double>, held long")
-    found = found.groupBy("table", "bucket").agg(F.first("places").alias("places"), F.sum("held").alias("held")).orderBy("table", "bucket").toArrow()
-    buckets = []
-    for t in range(TABLES):  # about as many buckets as pieces: the root of the number of vectors
-        own = found.filter(pa.array(found["table"].to_numpy() == t))
-        buckets.append((own["bucket"].to_numpy(), _vectors(own["places"]), own["held"].to_numpy()))
+    found = nodes.mapInArrow(_counted(hashes), "bucket long, places array<double>, held long")
+    found = found.groupBy("bucket").agg(F.first("places").alias("places"), F.sum("held").alias("held")).orderBy("bucket").toArrow()
+    number, places, held = found["bucket"].to_numpy(), _vectors(found["places"]), found["held"].to_numpy()
 
     # How far the sampled queries must go to reach their neighbours in all rows.
     near = _merged(nodes.mapInArrow(_all_rows(asked, most), f"node long, near {NEAR}"), most).select("node", F.explode("near.vec_id").alias("vec_id"))
     near = near.join(nodes.select(F.explode("ids").alias("vec_id"), "vector"), "vec_id").select(F.col("node").alias("query"), "vector").toArrow()
     query, towards, theirs = near["query"].to_numpy(), hashes.places(asked, asks=True), hashes.places(_vectors(near["vector"]).astype(float))
-    spread = max(float(np.sqrt(((towards[:, query] - theirs) ** 2).mean())), 1e-6)
-    ahead = [_ahead(towards[t], places, held, spread, most)[query, np.searchsorted(number, _numbers(theirs[t]))] for t, (number, places, held) in enumerate(buckets)]
-    reach = float(np.quantile(np.min(ahead, axis=0), REACHED, method="higher"))
+    spread = max(float(np.sqrt(((towards[query] - theirs) ** 2).mean())), 1e-6)
+    ahead = _ahead(towards, places, held, spread, most)[query, np.searchsorted(number, _numbers(theirs))]
+    reach = float(np.quantile(ahead, REACHED, method="higher"))
 
-    pieces = int(sum((-(-held // size)).sum() for _, _, held in buckets))
-    dealt = nodes.mapInArrow(_dealt(hashes, buckets, size, spread, reach, most), f"piece long, held boolean, node long, ids array<long>, vector {nodes.schema['vector'].dataType.simpleString()}")
-    dealt = dealt.repartition(pieces, "piece").sortWithinPartitions("piece", F.desc("held"))
+    deal = _dealt(hashes, number, places, held, size, spread, reach, most)
+    dealt = nodes.mapInArrow(deal, f"piece long, held boolean, node long, ids array<long>, vector {nodes.schema['vector'].dataType.simpleString()}")
+    dealt = dealt.repartition(-(-total // size), "piece").sortWithinPartitions("piece", F.desc("held"))
     best = cut_lineage(_merged(dealt.mapInArrow(_compared(most), f"node long, near {NEAR}"), most))
 
     # Back from distinct vectors to all rows that ask.
