@@ -67,8 +67,13 @@ def start_ingest_streams(
     fit_landing: str | None = None,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> IngestStreams:
-    """Start the GPX (and FIT) ingest streams; points land under ``<out_dir>/points``."""
+    """Start the GPX (and FIT) ingest streams; points land under ``<out_dir>/points``.
+
+    A micro-batch has a fixed cost, so many small recordings are best limited
+    by ``max_bytes_per_trigger``, not by their number.
+    """
     out = out_dir.rstrip("/")
     reader = (
         spark.readStream.format("binaryFile")
@@ -79,6 +84,8 @@ def start_ingest_streams(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     files = reader.load(gpx_landing).withColumnRenamed("modificationTime", "modification_time")
 
     def write_gpx(batch: DataFrame, batch_id: int) -> None:
