@@ -42,3 +42,17 @@ def test_grid_scan_prunes_columns(spark, data_dir):
     plan = _plan(tables.elevation_grid(spark, os.path.join(data_dir, "sf0.001")))
     schema = [line for line in plan.splitlines() if "ReadSchema" in line][0].split("ReadSchema:")[1]
     assert "lat" in schema and "ele" in schema and "track_name" not in schema and "geometry" not in schema
+
+
+def test_nearest_donors_are_reduced_in_their_cell(spark):
+    """Distances of all pairs in a dense place must not be shuffled: each cell first finds its smallest."""
+    from trackcraft.operators.elevation import nearest_means
+
+    # Made-up fixes: 40 donors within a metre, two of them equally near on both sides of the target.
+    rows = [(50.0 + i * 1e-7, 5.0, float(i)) for i in range(-20, 21) if i]
+    donors = spark.createDataFrame(rows, "lat double, lon double, ele double")
+    found = nearest_means(spark.createDataFrame([(50.0, 5.0)], "lat double, lon double"), donors)
+    lines = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    pairs = [i for i, line in enumerate(lines) if "Aggregate(keys=[ci#" in line and "min(" in line]
+    assert pairs and not any("Exchange" in line for line in lines[pairs[0] : pairs[-1]])
+    assert found.first()["_mean"] in (-1.0, 0.0, 1.0)
