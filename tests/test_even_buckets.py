@@ -68,3 +68,9 @@ def _check_shares(busy_day):
     assert max(buckets) <= 2 * 60 and len(buckets) > 60
     tasks = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
     assert max(tasks) <= 2 * sum(tasks) / 8
+
+
+def test_tasks_grow_with_the_rows(busy_day, monkeypatch):
+    even(monkeypatch)
+    found = scan(busy_day, ["track_uid"], TRACK_ORDER, time_bucket(F.col("time")), ScanSpec(position=True))
+    assert found.rdd.getNumPartitions() >= 6000 // 60
