@@ -58,3 +58,9 @@ def test_points_are_geoparquet_and_a_failed_job_leaves_nothing(spark, folder, tm
     assert tables.points_with_geometry(spark, folder, out).count() == rows.count()
     meta = json.loads(pq.read_schema(glob.glob(f"{out}/*.parquet")[0]).metadata[b"geo"])
     assert meta["columns"]["geometry"]["encoding"] == "WKB"
+
+
+def test_geoparquet_tasks_hold_small_row_groups(spark, tmp_path):
+    rows = spark.range(0, 1_200_000, 1, 1).selectExpr("id", "cast(id as double) lat", "unhex('0101000000') || cast(repeat('x', 16) as binary) geometry")
+    ((file, count),) = write_geoparquet(rows, str(tmp_path / "out"))
+    assert count == 1_200_000 and pq.ParquetFile(file).num_row_groups > 1
