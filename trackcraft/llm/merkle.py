@@ -4,8 +4,9 @@ The records of each part of the dataset form a tree of digests, and the roots
 of the parts form one more.  Whoever holds the root can check any record with
 the few digests beside its path, and a changed, missing or added record shows.
 
-Every level is built by joining nodes with the computed places of those beside
-them; the first node of each run then stands for the parent.
+Every level groups the nodes below each parent into one row.  On the way back
+down such a row takes the path of its parent along, so that the long paths of
+single records are never shuffled.
 """
 
 from __future__ import annotations
@@ -40,48 +41,45 @@ def numbered(rows: DataFrame, *order: str, name: str = "number") -> DataFrame:
     return found.withColumn(name, F.col("_before") + F.col(name).bitwiseAND(F.lit(_PLACE))).drop("_part", "_before")
 
 
-def _level(nodes: DataFrame, width: int) -> DataFrame:
-    """``nodes`` (``tree``, ``at``, ``of``, ``digest``) with the digests before and after each in its run."""
-    at = F.col("at")
-    first = at - at % width
-    # Slot offsets: every node asks for the places of its run, its own included.
-    asks = nodes.select("tree", "at", "of", F.explode(F.sequence(first, F.least(first + width, F.col("of")) - 1)).alias("beside"))
-    held = nodes.select("tree", F.col("at").alias("beside"), "digest")
-    run = asks.join(held, ["tree", "beside"]).groupBy("tree", "at", "of").agg(F.sort_array(F.collect_list(F.struct("beside", "digest"))).alias("run"))
+def _runs(nodes: DataFrame, width: int) -> DataFrame:
+    """``tree, up, of, run``: the ``nodes`` (``tree``, ``at``, ``of``, ``digest`` and what else they carry) below each parent, in order."""
 
-    def side(of_run) -> Column:
-        return F.concat_ws("", F.transform(F.filter("run", of_run), lambda x: x["digest"]))
+    def by_place(a: Column, b: Column) -> Column:
+        return F.when(a["at"] < b["at"], -1).when(a["at"] > b["at"], 1).otherwise(0)
 
-    return run.select(
-        "tree", "at", "of",
-        side(lambda x: x["beside"] < at).alias("before"),
-        side(lambda x: x["beside"] == at).alias("digest"),
-        side(lambda x: x["beside"] > at).alias("after"),
-    )
+    held = F.struct("at", "digest", *[c for c in nodes.columns if c not in ("tree", "at", "of", "digest")])
+    up = (F.col("at") / width).cast("long").alias("up")
+    return nodes.groupBy("tree", up, "of").agg(F.array_sort(F.collect_list(held), by_place).alias("run"))
 
 
 def _parents(level: DataFrame, width: int) -> DataFrame:
-    """The nodes above ``level``, from the first of each run; a tree of one node has reached its root and stays."""
-    up = F.when(F.col("of") > 1, F.sha2(F.concat("before", "digest", "after"), 256)).otherwise(F.col("digest"))
-    return level.where(F.col("at") % width == 0).select("tree", (F.col("at") / width).cast("long").alias("at"), F.ceil(F.col("of") / width).alias("of"), up.alias("digest"))
+    """The nodes above the runs of ``level``; a tree of one node has reached its root and stays."""
+    up = F.when(F.col("of") > 1, F.sha2(F.array_join("run.digest", ""), 256)).otherwise(F.col("run")[0]["digest"])
+    return level.select("tree", F.col("up").alias("at"), F.ceil(F.col("of") / width).alias("of"), up.alias("digest"))
 
 
 def _climb(nodes: DataFrame, most: int, width: int) -> tuple[list[DataFrame], DataFrame]:
-    """All levels up to the roots of trees with ``most`` nodes at most, and the roots."""
+    """All levels (one at least) up to the roots of trees with ``most`` nodes at most, and the roots."""
     levels = []
-    while most > 1:
-        levels.append(cut_lineage(_level(nodes, width)))
+    while most > 1 or not levels:
+        levels.append(cut_lineage(_runs(nodes, width)))
         nodes = _parents(levels[-1], width)
         most = -(-most // width)
     return levels, cut_lineage(nodes)
 
 
 def _descend(levels: list[DataFrame], paths: DataFrame, width: int) -> DataFrame:
-    """``tree, at, path`` of every lowest node, from the ``paths`` of the roots."""
+    """``tree, at, path`` of every lowest node and what it carries, from the ``paths`` of the roots.
+
+    A run meets the path above it as one row, and its nodes get their own afterwards.
+    """
     for level in reversed(levels):
-        step = F.when(F.col("of") > 1, F.array(F.struct("before", "after"))).otherwise(F.array().cast("array<struct<before:string,after:string>>"))
         above = paths.select("tree", F.col("at").alias("up"), "path")
-        paths = level.withColumn("up", (F.col("at") / width).cast("long")).join(above, ["tree", "up"]).select("tree", "at", F.concat(step, "path").alias("path"))
+        each = level.join(above, ["tree", "up"]).select("tree", "of", "path", F.col("run.digest").alias("run"), F.posexplode("run").alias("i", "node"))
+        before, after = F.slice("run", 1, F.col("i")), F.slice("run", F.col("i") + 2, width)
+        beside = F.struct(F.array_join(before, "").alias("before"), F.array_join(after, "").alias("after"))
+        step = F.when(F.col("of") > 1, F.array(beside)).otherwise(F.array().cast("array<struct<before:string,after:string>>"))
+        paths = each.select("tree", "node.*", F.concat(step, "path").alias("path")).drop("digest")
     return paths
 
 
@@ -104,15 +102,14 @@ def with_proofs(leaves: DataFrame, part: str, order: str, width: int = WIDTH) ->
     parts = numbered(parts, "part", name="tree")
     most, trees = parts.agg(F.max("of"), F.count("*")).first()
     named = parts.select(F.col("part").alias("_part"), "tree", "first", "of")
-    rows = cut_lineage(rows.join(sized(named), F.col("part").eqNullSafe(F.col("_part"))).withColumn("at", F.col("at") - F.col("first")).select("row", "tree", "at", "of", "digest"))
+    rows = rows.join(sized(named), F.col("part").eqNullSafe(F.col("_part"))).withColumn("at", F.col("at") - F.col("first"))
 
-    levels, subroots = _climb(rows.select("tree", "at", "of", "digest"), most or 0, width)
+    levels, subroots = _climb(rows.select("row", "tree", "at", "of", "digest"), most or 0, width)
     top = subroots.select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("at"), F.lit(trees).cast("long").alias("of"), "digest")
     top_levels, root = _climb(top, trees, width)
     start = root.select("tree", "at", F.array().cast("array<struct<before:string,after:string>>").alias("path"))
     tops = _descend(top_levels, start, width).select(F.col("at").alias("tree"), F.lit(0).cast("long").alias("at"), "path")
-    paths = _descend(levels, tops, width)
-    found = rows.select("row", "tree", "at").join(paths, ["tree", "at"]).join(sized(subroots.select("tree", F.col("digest").alias("subroot"))), "tree")
+    found = _descend(levels, tops, width).join(sized(subroots.select("tree", F.col("digest").alias("subroot"))), "tree")
     top = root.first()
     return found.select("row.*", "subroot", F.lit(top["digest"] if top else None).cast("string").alias("root"), "path")
 
