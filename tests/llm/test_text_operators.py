@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from trackcraft.llm import language_model
+from trackcraft.llm import language_model, token_ids
 from trackcraft.llm.decontamination import passage_overlaps
 from trackcraft.llm.language_model import backoff_scores
 from trackcraft.llm.near_duplicates import BANDS, FUNCTIONS, _alike, near_duplicate_groups
@@ -117,6 +117,26 @@ def test_token_ids_equal_the_library(spark):
         start += len(ids)
 
 
+def test_the_tokenizer_gets_few_texts_at_once(monkeypatch):
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json"
+    library, sizes = tokenizers.Tokenizer.from_file(path), []
+
+    class Counted:
+        from_file = staticmethod(lambda path: Counted())
+        get_vocab, get_vocab_size = library.get_vocab, library.get_vocab_size
+
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return library.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(tokenizers, "Tokenizer", Counted)
+    chunks = [f" w{i}" for i in range(12_000)] + [f"w{i}" for i in range(70)]
+    ids, count = token_ids._encoder(path)(pa.array([x.encode() for x in chunks]))
+    assert max(sizes) <= token_ids.CALL_TEXTS and sum(sizes) == 130
+    assert [x.tolist() for x in np.split(ids, np.cumsum(count)[:-1])] == [library.encode(x, add_special_tokens=False).ids for x in chunks]
+
+
 def test_pieces_equal_the_library(spark):
     sentencepiece = pytest.importorskip("sentencepiece")
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")

@@ -38,7 +38,7 @@ def ragged(values: np.ndarray, first: np.ndarray, count: np.ndarray) -> np.ndarr
 
 def remembered(encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """``encode`` for :func:`ids_by_chunk`, called once for each chunk as long as the result is held."""
-    known, ids, first, count = pa.array([], pa.binary()), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    known, ids, first, count = pa.array([], pa.binary()), np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def look_up(chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         nonlocal known, ids, first, count

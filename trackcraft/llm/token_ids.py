@@ -23,13 +23,17 @@ from pyspark.sql import functions as F
 
 from trackcraft._shipping import ship_by_value
 from trackcraft.llm.chunks import gathered, ids_by_chunk, ragged, remembered
-from trackcraft.llm.words import lean
+from trackcraft.llm.words import give_back, lean
 from trackcraft.session import cut_lineage
 
 #: Ids in a block, unless a single document has more.
 BLOCK_IDS = 1_000_000
 #: Text bytes of one task: the more it holds, the fewer chunks are encoded again elsewhere.
 TASK_BYTES = 64_000_000
+#: Text bytes of one step in a task.
+STEP_BYTES = 2_000_000
+#: Texts that the tokenizer gets at once: its results take far more memory than their ids.
+CALL_TEXTS = 50
 _LENGTHS = np.array([[1 + (c >> 2 * k & 3) for k in range(4)] for c in range(256)], np.int64)
 
 
@@ -71,13 +75,16 @@ def _encoder(tokenizer: str):
         order = np.concatenate([np.flatnonzero(~alone), np.flatnonzero(alone)])
         n = len(texts) - int(alone.sum())
         lines = ["".join([texts[i] for i in order[at : min(n, at + 200)]]) for at in range(0, n, 200)]
-        found = library.encode_batch_fast([*lines, *(texts[i] for i in order[n:])], add_special_tokens=False)
-        ids = np.concatenate([np.zeros(0, np.int64), *(np.array(x.ids, np.int64) for x in found)])
+        lines += [texts[i] for i in order[n:]]
+        calls = (library.encode_batch_fast(lines[at : at + CALL_TEXTS], add_special_tokens=False) for at in range(0, len(lines), CALL_TEXTS))
+        ids = np.concatenate([np.zeros(0, np.int32), *(np.array(x.ids, np.int32) for found in calls for x in found)])
         widths = np.diff(np.frombuffer(chunks.buffers()[1], np.int32)[chunks.offset :][: len(chunks) + 1])
         ends = np.searchsorted(np.cumsum(sizes[ids]), np.cumsum(widths[order])) + 1
         count, first = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
         count[order] = np.diff(ends, prepend=0)
         first[order] = ends - count[order]
+        del texts, lines
+        give_back()
         return ragged(ids, first, count), count
 
     return encode
@@ -95,7 +102,7 @@ def encode_in_order(docs: DataFrame, tokenizer: str, end_id: int = 0) -> DataFra
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk_ids, start = remembered(_encoder(tokenizer)), 0
-        for batch in gathered(batches):
+        for batch in gathered(batches, most=STEP_BYTES):
             ids, at = ids_by_chunk(batch.column("text"), safe_cuts, chunk_ids)
             ids = np.insert(ids, at[1:], end_id).astype("<u4")
             at = at + np.arange(len(at))
