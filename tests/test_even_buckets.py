@@ -70,6 +70,13 @@ def _check_shares(busy_day):
     assert max(tasks) <= 2 * sum(tasks) / 8
 
 
+def test_tasks_of_a_large_table_are_not_joined(busy_day, monkeypatch):
+    monkeypatch.setattr(sequence, "SMALL_BYTES", -1)
+    monkeypatch.setattr(sequence, "BUCKET_ROWS", 1000)
+    found = scan(busy_day, ["track_uid"], TRACK_ORDER, time_bucket(F.col("time")), ScanSpec(position=True))
+    assert found.rdd.getNumPartitions() >= 2 * 6000 // 1000
+
+
 def test_tasks_grow_with_the_rows(busy_day, monkeypatch):
     even(monkeypatch)
     found = scan(busy_day, ["track_uid"], TRACK_ORDER, time_bucket(F.col("time")), ScanSpec(position=True))
