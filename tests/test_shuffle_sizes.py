@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trackcraft import session, tables
+from trackcraft.operators import sequence
 from trackcraft.schema import POINT_COLUMNS
 
 SETTINGS = ["spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
@@ -22,13 +23,15 @@ def folder(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(session, "LARGE_BYTES", 1000)
     monkeypatch.setattr(session, "PART_BYTES", 4000)
     monkeypatch.setattr(session, "JOINED_PARTS", "2k")
+    monkeypatch.setattr(sequence, "SMALL_BYTES", 1000)
+    monkeypatch.setattr(sequence, "BUCKET_ROWS", 1000)
     spark.conf.set(SETTINGS[2], "1k")
     yield str(tmp_path)
     for name in SETTINGS:
         spark.conf.unset(name)
 
 
-@pytest.mark.parametrize("query", ["impute_nearest", "dedup_timestamps"])
+@pytest.mark.parametrize("query", ["impute_nearest", "dedup_timestamps", "timeline_interp_position_negatives"])
 def test_parts_grow_with_the_table(spark, folder, query):
     assert getattr(tables, query)(spark, folder).rdd.getNumPartitions() > 24
 
