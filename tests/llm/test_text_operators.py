@@ -11,7 +11,8 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from trackcraft.llm import language_model, token_ids
+from trackcraft.llm import language_model, pieces, token_ids
+from trackcraft.llm.chunks import remembered
 from trackcraft.llm.decontamination import passage_overlaps
 from trackcraft.llm.language_model import backoff_scores
 from trackcraft.llm.near_duplicates import BANDS, FUNCTIONS, _alike, near_duplicate_groups
@@ -148,6 +149,31 @@ def test_pieces_equal_the_library(spark):
         assert (np.frombuffer(row.ids, "<u4").tolist(), row.text) == (ids, library.decode(ids))
 
 
+def test_pieces_equal_the_library_when_few_words_are_remembered(spark, monkeypatch):
+    monkeypatch.setattr(pieces, "KNOWN_WORDS", 4)
+    monkeypatch.setattr(pieces, "CALL_WORDS", 3)
+    monkeypatch.setattr(pieces, "STEP_BYTES", 4)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        test_pieces_equal_the_library(spark)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_rare_chunks_are_forgotten_and_frequent_ones_stay():
+    asked = []
+
+    def encode(chunks):
+        asked.extend(chunks.to_pylist())
+        return np.array([int(x) for x in chunks.to_pylist()], np.int32), np.ones(len(chunks), np.int64)
+
+    look_up = remembered(encode, 10)
+    for step in [*range(1, 9), 1]:
+        ids, count = look_up(pa.array([b"7", *(b"%d" % (100 * step + k) for k in range(4))]))
+        assert ids.tolist() == [7, *range(100 * step, 100 * step + 4)] and count.tolist() == [1] * 5
+    assert asked.count(b"7") == 1 and asked.count(b"100") == 2
+
+
 def test_the_last_stage_returns_decoded_texts(spark):
     if not os.path.exists(os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")):
         pytest.skip("TOKENIZER_DIR is not set")

@@ -36,8 +36,12 @@ def ragged(values: np.ndarray, first: np.ndarray, count: np.ndarray) -> np.ndarr
     return values[at]
 
 
-def remembered(encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    """``encode`` for :func:`ids_by_chunk`, called once for each chunk as long as the result is held."""
+def remembered(encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], most: float = np.inf) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """``encode`` for :func:`ids_by_chunk`, called once for each chunk as long as the result is held.
+
+    Once more than ``most`` chunks are known, only those of the latest call
+    stay: frequent ones are among them, and memory does not grow with the texts.
+    """
     known, ids, first, count = pa.array([], pa.binary()), np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def look_up(chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -50,7 +54,10 @@ def remembered(encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> C
             at[missing] = len(known) + np.arange(len(missing))
             first = np.append(first, len(ids) + np.cumsum(new_count) - new_count)
             known, ids, count = pa.concat_arrays([known, new]), np.append(ids, new_ids), np.append(count, new_count)
-        return ragged(ids, first[at], count[at]), count[at]
+        found, size = ragged(ids, first[at], count[at]), count[at]
+        if len(known) > most:
+            known, ids, first, count = chunks, found, np.cumsum(size) - size, size
+        return found, size
 
     return look_up
 

@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 
 from trackcraft._shipping import ship_by_value
 from trackcraft.llm.chunks import gathered, ids_by_chunk, ragged, remembered
-from trackcraft.llm.words import lean, steps, text_bytes
+from trackcraft.llm.words import STEP_BYTES, give_back, lean, steps, text_bytes
 
 MARK = "▁"
+#: Marked words whose ids a task remembers, and how many the library gets at once: its results take far more memory than their ids.
+KNOWN_WORDS, CALL_WORDS = 400_000, 10_000
 
 
 def marked_words(data: np.ndarray) -> np.ndarray:
@@ -61,18 +63,22 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
 
         def chunk_ids(chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             # The library marks the beginning of what it gets, which stands for the chunk's first space.
-            found = library.encode([x[split:].decode() for x in chunks.to_pylist()], num_threads=1)
-            count = np.fromiter(map(len, found), np.int64, len(found))
-            return np.fromiter(itertools.chain.from_iterable(found), np.int64, int(count.sum())), count
-
-        ids_of = remembered(chunk_ids) if split else chunk_ids  # whole texts are not worth keeping
-        for batch in gathered(batches):
+            ids, count = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+            for at in range(0, len(chunks), CALL_WORDS):
+                found = library.encode([x[split:].decode() for x in chunks.slice(at, CALL_WORDS).to_pylist()], num_threads=1)
+                count.append(np.fromiter(map(len, found), np.int64, len(found)))
+                ids.append(np.fromiter(itertools.chain.from_iterable(found), np.int32, int(count[-1].sum())))
+            return np.concatenate(ids), np.concatenate(count)
+
+        ids_of = remembered(chunk_ids, KNOWN_WORDS) if split else chunk_ids  # whole texts are not worth keeping
+        for batch in gathered(steps(batches), most=STEP_BYTES):
             texts = batch.column("text").fill_null("")
             if split:
                 texts = pc.binary_join_element_wise("", texts, " ")
             ids, at = ids_by_chunk(texts, cuts, ids_of)
             ids = np.insert(ids, np.repeat(at, 2)[1:-1], np.tile([library.bos_id(), library.eos_id()], len(batch))).astype("<u4")
             at = (4 * (at + 2 * np.arange(len(at)))).astype(np.int32)
+            give_back()
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(at), pa.py_buffer(ids)])], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(lean(encode), "doc_id long, ids binary")
@@ -86,7 +92,7 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
         held = [_piece_bytes(library, i) for i in range(library.vocab_size())]
         size = np.array([len(x) for x in held], np.int64)
         first, joined = np.cumsum(size) - size, np.frombuffer(b"".join(held), np.uint8)
-        for batch in steps(batches, "ids"):
+        for batch in steps(batches, "ids", STEP_BYTES // 4):  # their texts take more
             raw, at = text_bytes(batch.column("ids"))
             ids, at = raw.view("<u4").astype(np.int64), at // 4
             ends = np.concatenate([[0], np.cumsum(size[ids])])[at].tolist()
