@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from trackcraft import session, tables
 from trackcraft.operators import sequence
 from trackcraft.schema import POINT_COLUMNS
 
-SETTINGS = ["spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+SETTINGS = ["spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize", "spark.sql.files.maxPartitionBytes"]
 
 
 @pytest.fixture
@@ -23,6 +25,7 @@ def folder(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(session, "LARGE_BYTES", 1000)
     monkeypatch.setattr(session, "PART_BYTES", 4000)
     monkeypatch.setattr(session, "JOINED_PARTS", "2k")
+    monkeypatch.setattr(session, "READ_PARTS", "4k")
     monkeypatch.setattr(sequence, "SMALL_BYTES", 1000)
     monkeypatch.setattr(sequence, "BUCKET_ROWS", 1000)
     spark.conf.set(SETTINGS[2], "1k")
@@ -36,6 +39,12 @@ def test_parts_grow_with_the_table(spark, folder, query):
     assert getattr(tables, query)(spark, folder).rdd.getNumPartitions() > 24
 
 
+def test_tasks_read_small_parts_of_a_large_table(spark, folder):
+    points = session.size_shuffles(spark.read.parquet(f"{folder}/gps_points.parquet"))
+    size = sum(f.stat().st_size for f in Path(folder).glob("gps_points.parquet/*.parquet"))
+    assert points.rdd.getNumPartitions() >= size // 4096
+
+
 def test_settings_made_before_are_kept(spark, folder):
     spark.conf.set(SETTINGS[0], "5000")
     spark.conf.set(SETTINGS[1], "3k")
